@@ -15,7 +15,7 @@ _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def col_of(c: str | Column) -> Column:
