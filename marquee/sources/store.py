@@ -109,6 +109,9 @@ class TableStore:
         info = self.latest_commit(name)
         if info is None:
             raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
+        if not info["parts"]:
+            empty_schema = schema or T.StructType.fromJson(json.loads(info["schema"]))
+            return self.spark.createDataFrame([], empty_schema)
         reader = self.spark.read.format(self.fmt).options(**self.options)
         df = reader.load(info["parts"]) if len(info["parts"]) != 1 else reader.load(info["parts"][0])
         if schema is not None:
@@ -124,6 +127,34 @@ class TableStore:
         self._commit(name, version, {"parts": [path], "ledgers": [], **extra})
         return path
 
+    def create(self, name: str, schema: T.StructType) -> None:
+        """Publish an empty table with ``schema`` unless the table exists."""
+        if self.latest_commit(name) is None:
+            version = self._next_version(name)
+            self._commit(name, version, {"parts": [], "ledgers": [], "schema": schema.json(), "batch": -1})
+
+    def batch_applied(self, name: str, batch_id: int) -> bool:
+        """True when micro-batch ``batch_id`` is already part of the table."""
+        info = self.latest_commit(name)
+        return info is not None and info.get("batch", -1) >= batch_id
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
+        """Append one micro-batch's rows, once per ``batch_id``.
+
+        A batch replayed after a failure finds its id already committed and
+        is skipped; a batch that failed before its commit left only an
+        unreferenced folder, and is written again under a new version.
+        """
+        info = self.latest_commit(name)
+        if info is None:
+            raise FileNotFoundError(f"append_batch needs an existing table {name!r}")
+        if info.get("batch", -1) >= batch_id:
+            return False
+        version = self._next_version(name)
+        path = self._write_df(df, name, version)
+        self._commit(name, version, {**info, "parts": info["parts"] + [path], "batch": batch_id})
+        return True
+
     def applied_sources(self, name: str) -> DataFrame:
         """The landed source paths already applied to the table, one row each."""
         info = self.latest_commit(name)
@@ -144,7 +175,7 @@ class TableStore:
         ledger = f"{self.root}/{name}/_ledger/{version}"
         sources.select("path").distinct().write.mode("errorifexists").parquet(ledger)
         self._commit(
-            name, version, {"parts": info["parts"] + [path], "ledgers": info.get("ledgers", []) + [ledger]}
+            name, version, {**info, "parts": info["parts"] + [path], "ledgers": info.get("ledgers", []) + [ledger]}
         )
         return path
 
