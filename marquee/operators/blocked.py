@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import ship_package
+
 DEFAULT_BLOCK_ROWS = 2048
 
 # Candidates within this distance of a row's k-th best raw score are kept, so
@@ -69,6 +71,7 @@ def cosine_pairs(
     cosine and forms no pair. The dot product is divided by the product of
     the two lengths, with no prior normalisation.
     """
+    ship_package(vectors.sparkSession)
     base = vectors.select(*group_cols, F.col(id_col).alias("id"), F.col(features_col).cast("array<double>").alias("features"))
     blocked = _with_blocks(base, "id", group_cols, block_rows)
     left = blocked.select(
@@ -129,6 +132,7 @@ def top_scored_candidates(
     result ``(uid, mid, raw)`` holds each user's k best raw scores plus any
     within rounding distance of the k-th, so ranking after rounding is exact.
     """
+    ship_package(users.sparkSession)
     u = users.select(F.col("id").alias("uid"), F.col("features").cast("array<double>").alias("features"))
     it = items.select(F.col("id").alias("mid"), F.col("features").cast("array<double>").alias("features"))
     n_user_blocks = _block_count(u.count(), block_rows)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import ship_package
+
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per movie, relative standard error ``rsd``."""
@@ -53,6 +55,7 @@ def frequent_items(df: DataFrame, item: str, max_error: float) -> tuple[DataFram
     item absent from the summary has ``c = 0``), and
     ``error_bound <= N / (k + 1) < max_error * N``.
     """
+    ship_package(df.sparkSession)
     capacity = max(1, math.ceil(1.0 / max_error))
 
     def summarise(batches):

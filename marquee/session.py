@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +75,32 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
         return explicit.rstrip("/")
     key = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:12]
     return f"{work_dir(spark)}/store-{key}"
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Operators that run NumPy or pandas code on executors call this first. It
+    zips the package once per Spark application and adds it with
+    ``addPyFile``, the same mechanism as ``--py-files``; Spark copies the
+    archive to every executor. Nothing happens when the application has it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _ship_lock:
+        if app in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="marquee-pyfiles-"), "marquee.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
+        _shipped.add(app)

@@ -26,6 +26,7 @@ from marquee import schemas
 from marquee.functions.columns import utc_month
 from marquee.operators import similarity as sim
 from marquee.operators.ranking import top_k_per_group
+from marquee.session import ship_package
 from marquee.sources.store import TableStore
 from marquee.streaming.feed import EVENT_KEY, REDELIVERY_HORIZON, TRIGGER_INTERVAL, drop_redeliveries
 
@@ -263,6 +264,7 @@ def _update_history(key, frames, state: GroupState):
 
 def user_history_stream(events: DataFrame) -> DataFrame:
     """Each touched user's current 20-movie history, per micro-batch."""
+    ship_package(events.sparkSession)
     return events.select("uid", "mid", "score", "timestamp").groupBy("uid").applyInPandasWithState(
         _update_history, HISTORY_ROW, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout
     )
