@@ -11,6 +11,7 @@ CASES = [
     (q.movies_with_score, q.MOVIES_WITH_SCORE_SQL),
     (q.genre_matches, q.GENRE_MATCHES_SQL),
     (q.genre_top_movies, q.GENRE_TOP_MOVIES_SQL),
+    (q.genre_top_movies_flat, q.GENRE_TOP_MOVIES_FLAT_SQL),
     (q.monthly_top_movies, q.MONTHLY_TOP_MOVIES_SQL),
     (q.recently_popular, q.RECENTLY_POPULAR_SQL),
     (q.user_rating_lists, q.USER_RATING_LISTS_SQL),
@@ -24,7 +25,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("query,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_matches_sql_at_small_scale(spark, mid_dir, query, sql):
     assert_same(query(spark, mid_dir), mid_dir, sql)
 
