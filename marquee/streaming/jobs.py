@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ class Changelog:
         self.create(store)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if store.batch_applied(self.name, batch_id):
+            if store.batch_applied(self.name, batch_id) or batch.isEmpty():
                 consume(batch)
             else:
                 store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
@@ -243,23 +244,34 @@ def _update_history(key, frames, state: GroupState):
     it, which carries everything needed, so dropping it loses nothing.
     """
     (uid,) = key
-    parts = [pdf[["mid", "score", "timestamp"]] for pdf in frames]
+    mids, scores, times = [], [], []
+    for pdf in frames:
+        mids.append(pdf["mid"].to_numpy(np.int64))
+        scores.append(pdf["score"].to_numpy(np.float64, na_value=np.nan))
+        times.append(pdf["timestamp"].to_numpy(np.float64, na_value=np.nan))
     if state.exists:
-        mids, scores, times = state.get
-        parts.append(pd.DataFrame({"mid": list(mids), "score": list(scores), "timestamp": list(times)}))
-    rows = pd.concat(parts, ignore_index=True)
-    rows = rows[rows["score"].notna() & rows["timestamp"].notna()]
-    if rows.empty:
+        old_mids, old_scores, old_times = state.get
+        mids.append(np.asarray(old_mids, dtype=np.int64))
+        scores.append(np.asarray(old_scores, dtype=np.float64))
+        times.append(np.asarray(old_times, dtype=np.float64))
+    mid, score, ts = np.concatenate(mids), np.concatenate(scores), np.concatenate(times)
+    valid = ~(np.isnan(score) | np.isnan(ts))
+    mid, score, ts = mid[valid], score[valid], ts[valid].astype(np.int64)
+    if len(mid) == 0:
         return
-    rows = rows.astype({"mid": "int64", "score": "float64", "timestamp": "int64"})
-    rows = rows.sort_values(["mid", "timestamp", "score"], ascending=[True, False, False])
-    latest = rows.drop_duplicates("mid", keep="first")
-    top = latest.sort_values(["timestamp", "mid"], ascending=[False, True]).head(HISTORY_SIZE)
-    state.update((top["mid"].tolist(), top["score"].tolist(), top["timestamp"].tolist()))
+    # Latest rating per movie: newest time, then higher score.
+    order = np.lexsort((-score, -ts, mid))
+    mid, score, ts = mid[order], score[order], ts[order]
+    first = np.r_[True, mid[1:] != mid[:-1]]
+    mid, score, ts = mid[first], score[first], ts[first]
+    # The 20 newest movies, ties by smaller id.
+    order = np.lexsort((mid, -ts))[:HISTORY_SIZE]
+    mid, score, ts = mid[order], score[order], ts[order]
+    state.update((mid.tolist(), score.tolist(), ts.tolist()))
     yield pd.DataFrame({
-        "uid": uid, "rank": range(1, len(top) + 1), "mid": top["mid"].to_numpy(),
-        "score": top["score"].to_numpy(), "timestamp": top["timestamp"].to_numpy(),
-    }).astype({"rank": "int32"})
+        "uid": np.full(len(mid), uid, dtype=np.int64), "rank": np.arange(1, len(mid) + 1, dtype=np.int32),
+        "mid": mid, "score": score, "timestamp": ts,
+    })
 
 
 def user_history_stream(events: DataFrame) -> DataFrame:
@@ -288,6 +300,8 @@ def history_and_recommendations_writer(store: TableStore, pairs: DataFrame) -> B
         batch = batch.persist()
         try:
             consume(batch)
+            if batch.isEmpty():
+                return
             store.append_batch(HISTORY.name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
             lists = recommendations_for(batch, pairs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             store.append_batch(RECOMMENDATIONS.name, lists, batch_id)
