@@ -4,10 +4,11 @@ Scoring every user against every movie, or every movie against every other,
 is quadratic. Instead of one row per pair, vectors are hashed into blocks of
 at most about ``block_rows`` vectors; every pair of blocks that must meet is
 formed by an equi-join key ``(p, q)`` on which the two sides are co-grouped,
-and each group is one dense matrix product in NumPy inside an Arrow-batched
-``applyInPandas`` task. A task holds two blocks, never a whole table, and
-emits only what can survive: the top candidates per user, or the pairs above
-the similarity threshold. Ranking and rounding are then finished in Spark.
+and each group is a dense matrix product in NumPy inside an Arrow-batched
+``applyInPandas`` task, computed a chunk of rows at a time. A task holds two
+blocks, never a whole table, and emits only what can survive: the top
+candidates per user, or the pairs above the similarity threshold. Ranking
+and rounding are then finished in Spark.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 
 from marquee.session import ship_package
 
-DEFAULT_BLOCK_ROWS = 2048
+# Vectors per block. Shuffle volume falls as blocks grow (each vector is
+# copied once per block of the other side), while task memory stays bounded
+# because scores are computed ``_CHUNK_ROWS`` rows at a time.
+DEFAULT_BLOCK_ROWS = 8192
+_CHUNK_ROWS = 1024
 
 # Candidates within this distance of a row's k-th best raw score are kept, so
 # that rounding to 6 decimals in Spark cannot promote a dropped candidate.
@@ -62,6 +67,7 @@ def cosine_pairs(
     features_col: str = "features",
     group_cols: Sequence[str] = (),
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    chunk_rows: int = _CHUNK_ROWS,
 ) -> DataFrame:
     """All ordered pairs (movieId, mid, cosine) of different ids whose cosine
     is strictly above ``threshold``, within each group of ``group_cols``.
@@ -96,20 +102,27 @@ def cosine_pairs(
         A, B = _matrix(a["features"]), _matrix(b["rfeatures"])
         ida, idb = a["id"].to_numpy(np.int64), b["rid"].to_numpy(np.int64)
         na, nb = np.sqrt((A * A).sum(axis=1)), np.sqrt((B * B).sum(axis=1))
-        denom = np.outer(na, nb)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cos = (A @ B.T) / denom
-        keep = (denom > 0) & (cos > threshold)
-        if int(a["_p"].iloc[0]) == int(a["_q"].iloc[0]):
-            keep &= ida[:, None] < idb[None, :]
-        else:
-            keep &= ida[:, None] != idb[None, :]
-        i, j = np.nonzero(keep)
-        s = cos[i, j]
+        same_block = int(a["_p"].iloc[0]) == int(a["_q"].iloc[0])
+        out_a, out_b, out_s = [], [], []
+        for lo in range(0, len(A), chunk_rows):
+            hi = min(lo + chunk_rows, len(A))
+            denom = np.outer(na[lo:hi], nb)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cos = (A[lo:hi] @ B.T) / denom
+            keep = (denom > 0) & (cos > threshold)
+            if same_block:
+                keep &= ida[lo:hi, None] < idb[None, :]
+            else:
+                keep &= ida[lo:hi, None] != idb[None, :]
+            i, j = np.nonzero(keep)
+            out_a.append(ida[lo:hi][i])
+            out_b.append(idb[j])
+            out_s.append(cos[i, j])
+        a_ids, b_ids, sims = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
         return pd.DataFrame({
-            "movieId": np.concatenate([ida[i], idb[j]]),
-            "mid": np.concatenate([idb[j], ida[i]]),
-            "cosine": np.concatenate([s, s]),
+            "movieId": np.concatenate([a_ids, b_ids]),
+            "mid": np.concatenate([b_ids, a_ids]),
+            "cosine": np.concatenate([sims, sims]),
         })
 
     return left.groupBy(*keys).cogroup(right.groupBy(*right_keys)).applyInPandas(block_pairs, schema)
@@ -122,6 +135,7 @@ def top_scored_candidates(
     k: int,
     exclude: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    chunk_rows: int = _CHUNK_ROWS,
 ) -> DataFrame:
     """Per user, the items that can make its top ``k`` by dot product.
 
@@ -161,19 +175,28 @@ def top_scored_candidates(
             return empty
         U, V = _matrix(a["features"]), _matrix(b["features"])
         uids, mids = a["uid"].to_numpy(np.int64), b["mid"].to_numpy(np.int64)
-        scores = U @ V.T
-        scores[~(scores > 0)] = -np.inf
         position = {m: j for j, m in enumerate(mids)}
-        for row, rated in enumerate(a["_rated"].values):
-            if rated is not None and len(rated):
-                cols = [position[m] for m in rated if m in position]
-                scores[row, cols] = -np.inf
-        if scores.shape[1] > k:
-            kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-        else:
-            kth = scores.min(axis=1)
-        keep = np.isfinite(scores) & (scores >= (kth - _ROUNDING_SLACK)[:, None])
-        i, j = np.nonzero(keep)
-        return pd.DataFrame({"uid": uids[i], "mid": mids[j], "raw": scores[i, j]})
+        rated_lists = a["_rated"].values
+        out_u, out_m, out_s = [], [], []
+        for lo in range(0, len(U), chunk_rows):
+            hi = min(lo + chunk_rows, len(U))
+            scores = U[lo:hi] @ V.T
+            scores[~(scores > 0)] = -np.inf
+            for row in range(lo, hi):
+                rated = rated_lists[row]
+                if rated is not None and len(rated):
+                    cols = [position[m] for m in rated if m in position]
+                    scores[row - lo, cols] = -np.inf
+            if scores.shape[1] > k:
+                kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+            else:
+                kth = scores.min(axis=1)
+            keep = np.isfinite(scores) & (scores >= (kth - _ROUNDING_SLACK)[:, None])
+            i, j = np.nonzero(keep)
+            out_u.append(uids[lo:hi][i])
+            out_m.append(mids[j])
+            out_s.append(scores[i, j])
+        return pd.DataFrame({"uid": np.concatenate(out_u), "mid": np.concatenate(out_m),
+                             "raw": np.concatenate(out_s)})
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(block_top, schema)

@@ -88,6 +88,25 @@ def test_blocked_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_chunked_products_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    # Made-up vectors; chunks of 4 rows force several chunks per block.
+    u = rng.normal(size=(30, 3))
+    v = rng.normal(size=(45, 3))
+    users = spark.createDataFrame([(i, u[i].tolist()) for i in range(30)], "id long, features array<double>")
+    items = spark.createDataFrame([(i, v[i].tolist()) for i in range(45)], "id long, features array<double>")
+    got = {(r.uid, r.mid) for r in blocked.top_scored_candidates(users, items, 3, block_rows=16, chunk_rows=4)
+           .where("raw > 0").collect()}
+    for i in range(30):
+        best = sorted((j for j in range(45) if u[i] @ v[j] > 0), key=lambda j: -(u[i] @ v[j]))[:3]
+        assert all((i, j) in got for j in best)
+    pairs = {(r.movieId, r.mid) for r in blocked.cosine_pairs(items, 0.6, block_rows=16, chunk_rows=4).collect()}
+    norms = np.linalg.norm(v, axis=1)
+    want = {(a, b) for a in range(45) for b in range(45)
+            if a != b and (v[a] @ v[b]) / (norms[a] * norms[b]) > 0.6}
+    assert pairs == want
+
+
 def test_approx_pairs_are_exact_and_recall_is_high(spark, data_root):
     factors = read_table(spark, f"{data_root}/sf0.1", "movie_factors")
     exact = {(r.movieId, r.mid): r.score for r in sim.item_similarity_pairs(factors).collect()}
