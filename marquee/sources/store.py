@@ -155,6 +155,24 @@ class TableStore:
         self._commit(name, version, {**info, "parts": info["parts"] + [path], "batch": batch_id})
         return True
 
+    def parts(self, name: str) -> int:
+        info = self.latest_commit(name)
+        return 0 if info is None else len(info["parts"])
+
+    def compact(self, name: str, snapshot: DataFrame) -> str:
+        """Replace the table's parts with one ``snapshot`` of the same rows.
+
+        The batch id and schema stay, so replayed micro-batches are still
+        recognised. The caller must be the table's single writer.
+        """
+        info = self.latest_commit(name)
+        if info is None:
+            raise FileNotFoundError(f"compact needs an existing table {name!r}")
+        version = self._next_version(name)
+        path = self._write_df(snapshot, name, version)
+        self._commit(name, version, {**info, "parts": [path]})
+        return path
+
     def applied_sources(self, name: str) -> DataFrame:
         """The landed source paths already applied to the table, one row each."""
         info = self.latest_commit(name)

@@ -70,28 +70,48 @@ def run_until_consumed(query: StreamingQuery) -> None:
 
 
 # --------------------------------------------------------------- changelogs
+# Parts a changelog may hold before its writer folds them into one.
+COMPACT_EVERY = 64
+
+
 @dataclass(frozen=True)
 class Changelog:
-    """A stored table fed one part per micro-batch and folded on read."""
+    """A stored table fed one part per micro-batch and folded on read.
+
+    ``fold`` gives the table's answer; ``snapshot`` gives rows in the
+    changelog's own schema that fold to the same answer, used to compact.
+    """
 
     name: str
     schema: T.StructType
     fold: Callable[[DataFrame], DataFrame]
+    snapshot: Callable[[DataFrame], DataFrame] | None = None
 
     def create(self, store: TableStore) -> None:
         store.create(self.name, self.schema)
 
-    def writer(self, store: TableStore, per_batch: Callable[[DataFrame, int], DataFrame]) -> BatchFn:
+    def writer(
+        self, store: TableStore, per_batch: Callable[[DataFrame, int], DataFrame],
+        compact_every: int | None = COMPACT_EVERY,
+    ) -> BatchFn:
         self.create(store)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if store.batch_applied(self.name, batch_id) or batch.isEmpty():
                 consume(batch)
-            else:
-                store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
+                return
+            store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
+            if compact_every and store.parts(self.name) > compact_every:
+                self.compact(store)
 
         return write
 
+    def compact(self, store: TableStore) -> None:
+        """Fold all parts into one (run by the table's writer)."""
+        rows = store.read(self.name, self.schema)
+        snap = self.snapshot(rows) if self.snapshot else self.fold(rows)
+        store.compact(self.name, snap.select(*self.schema.names))
+
     def read(self, store: TableStore) -> DataFrame:
         return self.fold(store.read(self.name, self.schema))
 
@@ -103,12 +123,21 @@ def _sum_by(keys: list[str], value: str = "count") -> Callable[[DataFrame], Data
     return fold
 
 
+def _last_batch_rows(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Keep, per key, the rows written by the key's latest batch (with batch_id)."""
+
+    def snapshot(df: DataFrame) -> DataFrame:
+        last = df.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        return df.join(last, [key, "batch_id"], "left_semi")
+
+    return snapshot
+
+
 def _last_batch_per(key: str) -> Callable[[DataFrame], DataFrame]:
     """Keep, per key, the rows written by the key's latest batch."""
 
     def fold(df: DataFrame) -> DataFrame:
-        last = df.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-        return df.join(last, [key, "batch_id"], "left_semi").drop("batch_id")
+        return _last_batch_rows(key)(df).drop("batch_id")
 
     return fold
 
@@ -225,6 +254,7 @@ HISTORY = Changelog(
     "user_history",
     T.StructType(HISTORY_ROW.fields + [T.StructField("batch_id", T.LongType())]),
     _last_batch_per("uid"),
+    _last_batch_rows("uid"),
 )
 RECOMMENDATIONS = Changelog(
     "stream_recommendations",
@@ -234,6 +264,7 @@ RECOMMENDATIONS = Changelog(
         T.StructField("batch_id", T.LongType()),
     ]),
     lambda df: _last_batch_per("userId")(df).where(F.col("recommendations").isNotNull()),
+    _last_batch_rows("userId"),
 )
 
 
@@ -305,6 +336,9 @@ def history_and_recommendations_writer(store: TableStore, pairs: DataFrame) -> B
             store.append_batch(HISTORY.name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
             lists = recommendations_for(batch, pairs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             store.append_batch(RECOMMENDATIONS.name, lists, batch_id)
+            for log in (HISTORY, RECOMMENDATIONS):
+                if store.parts(log.name) > COMPACT_EVERY:
+                    log.compact(store)
         finally:
             batch.unpersist()
 

@@ -80,6 +80,29 @@ def test_counts_and_windows_do_not_depend_on_batches(spark, tmp_path, split):
     assert months[(13, "202012")] == 1 and months[(10, "202101")] == 3
 
 
+def test_compaction_keeps_the_answer(spark, tmp_path):
+    folder = tmp_path / "compact"
+    _land(spark, str(folder / "feed"), [EVENTS[:3], EVENTS[3:6], EVENTS[6:9], EVENTS[9:]])
+    store = TableStore(spark, str(folder / "store"))
+    stream = read_feed(spark, str(folder / "feed"), max_files_per_trigger=1)
+    write = jobs.DEDUP.writer(store, jobs.dedup_batch, compact_every=2)
+    jobs.run_until_consumed(jobs.start(stream, write, str(folder / "ck"), trigger=None))
+    assert store.parts(jobs.DEDUP.name) <= 2
+    got = sorted(tuple(r) for r in jobs.DEDUP.read(store).collect())
+    assert len(got) == 8 and (0, 5, 14, 3.5, T0 + 7300) in got
+    history = TableStore(spark, str(folder / "hist"))
+    history.create(jobs.HISTORY.name, jobs.HISTORY.schema)
+    rows = spark.createDataFrame([(1, 1, 10, 4.0, 5, 0), (1, 1, 11, 4.0, 9, 1), (2, 1, 12, 1.0, 3, 0)],
+                                 jobs.HISTORY.schema)
+    for b in (0, 1):
+        history.append_batch(jobs.HISTORY.name, rows.where(f"batch_id = {b}"), b)
+    before = sorted(tuple(r) for r in jobs.HISTORY.read(history).collect())
+    jobs.HISTORY.compact(history)
+    assert history.parts(jobs.HISTORY.name) == 1
+    assert sorted(tuple(r) for r in jobs.HISTORY.read(history).collect()) == before == [
+        (1, 1, 11, 4.0, 9), (2, 1, 12, 1.0, 3)]
+
+
 def test_latest_ratings_ignore_nulls_and_older_events(spark, tmp_path):
     got = sorted(tuple(r) for r in _run(spark, tmp_path, "latest", SPLITS["reversed_batches"], jobs.LATEST, jobs.latest_batch, dedup=False).collect())
     assert (1, 10, 2.0, T0 + 3600) in got
