@@ -309,3 +309,42 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.col("model_sq") / F.col("test_rows")).alias("rmse"),
         F.sqrt(F.greatest(base_sq, F.lit(0.0)) / F.col("test_rows")).alias("baseline_rmse"),
     )
+
+
+RELEVANT_SCORE = 4.0
+
+
+def als_holdout_precision_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality of the rating model on later ratings.
+
+    Trains on scored ratings before 2020-07-01, recommends each user the 10
+    best catalog movies they had not rated by then, and checks them against
+    the movies the user rated 4.0 or more afterwards. One row: the number of
+    users with such a later rating, mean precision at 10 and mean recall at
+    10 (hits over the smaller of 10 and the user's relevant movies).
+    """
+    ratings = _t(spark, data_dir, "movie_ratings").where(
+        F.col("score").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    train = ratings.where(F.col("timestamp") < HOLDOUT_CUTOFF)
+    relevant = (
+        ratings.where((F.col("timestamp") >= HOLDOUT_CUTOFF) & (F.col("score") >= RELEVANT_SCORE))
+        .select("uid", "mid").distinct()
+        .join(train.select("uid", "mid"), ["uid", "mid"], "left_anti")
+    )
+    users, movies = cf.factor_tables(cf.train_als(train))
+    recs = cf.user_recommendations(
+        users, movies, _t(spark, data_dir, "movie_catalog"), TOP_K,
+        exclude=train.select("uid", "mid"), users=relevant.select("uid"),
+    )
+    flat = flatten_lists(recs, "userId").select(F.col("userId").alias("uid"), "mid")
+    hits = flat.join(relevant, ["uid", "mid"]).groupBy("uid").agg(F.count(F.lit(1)).alias("hits"))
+    wanted = relevant.groupBy("uid").agg(F.count(F.lit(1)).alias("relevant"))
+    per_user = wanted.join(hits, "uid", "left").select(
+        "uid", F.coalesce("hits", F.lit(0)).alias("hits"), "relevant"
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("test_users"),
+        F.avg(F.col("hits") / F.lit(TOP_K)).alias("precision_at_10"),
+        F.avg(F.col("hits") / F.least(F.col("relevant"), F.lit(TOP_K))).alias("recall_at_10"),
+    )

@@ -165,6 +165,12 @@ def test_offline_laws(spark, small_dir):
         assert all(s > 0 for s in scores) and scores == sorted(scores, reverse=True)
 
 
+def test_holdout_precision_row(spark, mid_dir):
+    row = q.als_holdout_precision_at_10(spark, mid_dir).first()
+    assert row.test_users > 0
+    assert 0.0 <= row.precision_at_10 <= 1.0 and 0.0 <= row.recall_at_10 <= 1.0
+
+
 def test_holdout_rmse_row(spark, small_dir):
     row = q.als_holdout_rmse(spark, small_dir).first()
     assert row.train_rows > 0 and row.test_rows > 0
