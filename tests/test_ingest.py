@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_rows
@@ -144,3 +146,29 @@ def test_merge_picks_last_path_then_line(spark):
     ])
     got = sorted((r.mid, r.name) for r in q.merge_revisions(catalog, lines).collect())
     assert got == [(1, "third"), (2, "keep"), (3, "new")]
+
+
+_ids = st.integers(min_value=-(2**63), max_value=2**63 - 1)
+_scores = st.integers(min_value=0, max_value=20).map(lambda n: n / 2)
+_text = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="^,\n\r"), max_size=12
+).map(lambda t: t.strip("".join(chr(c) for c in range(0x21))))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    ratings=st.lists(st.tuples(_ids, _ids, _scores, _ids), min_size=1, max_size=20),
+    tags=st.lists(st.tuples(_ids, _ids, _text, _ids), min_size=1, max_size=20),
+    movies=st.lists(st.tuples(_ids, *([_text] * 9)), min_size=1, max_size=10),
+)
+def test_lines_round_trip(spark, ratings, tags, movies):
+    lines = (
+        [("x/ratings.csv", i, ",".join(map(str, r))) for i, r in enumerate(ratings)]
+        + [("x/tags.csv", i, ",".join(map(str, t))) for i, t in enumerate(tags)]
+        + [("x/movies.csv", i, "^".join(map(str, m))) for i, m in enumerate(movies)]
+    )
+    df = _lines(spark, lines)
+    assert sorted(tuple(r) for r in landing.load_ratings(df).collect()) == sorted(ratings)
+    assert sorted(tuple(r) for r in landing.load_tags(df).collect()) == sorted(tags)
+    assert sorted(tuple(r) for r in landing.load_movies(df).collect()) == sorted(movies)
+    assert landing.quarantine(df).count() == 0

@@ -209,3 +209,16 @@ def test_frequent_items_skewed_partitions(spark):
     got = {r.mid: r.c for r in summary.collect()}
     assert got[7] <= 3000 <= got[7] + bound
     assert blocked.DEFAULT_BLOCK_ROWS > 0
+
+
+def test_trained_similarities_are_symmetric_and_bounded(spark, small_dir):
+    lists = q.offline_movie_similarities(spark, small_dir).collect()
+    rated = {r.mid for r in read_table(spark, small_dir, "movie_ratings").where("score IS NOT NULL")
+             .select("mid").distinct().collect()}
+    edges = {(r.movieId, e.mid): e.score for r in lists for e in r.recommendations}
+    assert edges and all(0.6 < s <= 1.0 for s in edges.values())
+    assert all(edges.get((b, a)) == s for (a, b), s in edges.items())
+    assert {a for a, _ in edges} <= rated
+    for r in lists:
+        keys = [(-e.score, e.mid) for e in r.recommendations]
+        assert keys == sorted(keys)
