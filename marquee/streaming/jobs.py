@@ -39,9 +39,16 @@ BatchFn = Callable[[DataFrame, int], None]
 
 def start(
     stream: DataFrame, on_batch: BatchFn, checkpoint: str, trigger: str | None = TRIGGER_INTERVAL,
-    name: str | None = None, output_mode: str | None = None,
+    name: str | None = None, output_mode: str | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` with a ``foreachBatch`` sink and a checkpoint."""
+    """Start ``stream`` with a ``foreachBatch`` sink and a checkpoint.
+
+    Stateful streaming stages do not use adaptive partition coalescing, so
+    their partition count is fixed when a checkpoint is first used. It is
+    taken from ``state_partitions`` (default: the cluster's parallelism)
+    rather than from the session's shuffle setting, which suits batch jobs.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if output_mode:
         writer = writer.outputMode(output_mode)
@@ -49,7 +56,13 @@ def start(
         writer = writer.trigger(processingTime=trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def consume(batch: DataFrame) -> None:
