@@ -110,10 +110,19 @@ class Changelog:
         self.create(store)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if store.batch_applied(self.name, batch_id) or batch.isEmpty():
+            if store.batch_applied(self.name, batch_id):
                 consume(batch)
                 return
-            store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
+            # The batch is cached and run once before anything else reads
+            # it, so stateful stages upstream run exactly once per batch.
+            batch = batch.persist()
+            try:
+                consume(batch)
+                if batch.isEmpty():
+                    return
+                store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
+            finally:
+                batch.unpersist()
             if compact_every and store.parts(self.name) > compact_every:
                 self.compact(store)
 
