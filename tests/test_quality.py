@@ -45,3 +45,21 @@ def test_tag_normal_form(spark):
     df = spark.createDataFrame(rows, "uid long, mid long, tag string, timestamp long")
     got = sorted(tuple(r) for r in quality.tag_counts(df).collect())
     assert got == [(1, "feel good", 1), (1, "feel-good", 1), (1, "funny", 2)]
+
+
+def test_hot_movie_with_a_third_of_the_rows(spark):
+    from marquee.operators import stats
+
+    # Made-up ratings: movie 7 holds a third of all rows, spread over many users.
+    rows = [(u, 7, 4.0, 1600000000 + u) for u in range(3000)]
+    rows += [(u, 100 + u % 50, 3.0, 1600000000 + u) for u in range(6000)]
+    rows += [(1, 7, 5.0, 1700000000)]
+    df = spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long").repartition(8)
+    counts = {r.mid: r["count"] for r in stats.rating_counts(df).collect()}
+    assert counts[7] == 3001 and sum(counts.values()) == len(rows)
+    latest = quality.latest_ratings(df).where("uid = 1 AND mid = 7").first()
+    assert (latest.score, latest.timestamp) == (5.0, 1700000000)
+    plan = stats.rating_counts(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    report = {r.check: r.rows for r in quality.rating_quality_report(df, df.select("mid").distinct()).collect()}
+    assert report["total"] == len(rows) and report["repeated_pair"] == 1

@@ -222,3 +222,19 @@ def test_trained_similarities_are_symmetric_and_bounded(spark, small_dir):
     for r in lists:
         keys = [(-e.score, e.mid) for e in r.recommendations]
         assert keys == sorted(keys)
+
+
+def test_hot_lsh_bucket_is_split_into_blocks(spark):
+    rng = np.random.default_rng(21)
+    # Made-up factors: 40 near-copies of one vector share every LSH bucket,
+    # far more than a block of 8, plus 30 unrelated vectors.
+    base = rng.normal(size=6)
+    rows = [(i, (base + rng.normal(scale=0.01, size=6)).tolist()) for i in range(40)]
+    rows += [(100 + i, rng.normal(size=6).tolist()) for i in range(30)]
+    factors = spark.createDataFrame(rows, "id long, features array<double>")
+    exact = {(r.movieId, r.mid): r.score for r in sim.item_similarity_pairs(factors).collect()}
+    approx = {(r.movieId, r.mid): r.score
+              for r in sim.approx_similar_pairs(factors, bands=20, bits=4, block_rows=8).collect()}
+    hot = {(a, b) for a in range(40) for b in range(40) if a != b}
+    assert hot <= set(approx)
+    assert all(exact[p] == s for p, s in approx.items())
