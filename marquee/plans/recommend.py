@@ -235,6 +235,13 @@ def export_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_counts(store, {"user": "user_factors", "movie": "movie_factors"}, "side")
 
 
+EXPORT_FACTORS_SQL = """
+SELECT 'user' AS side, count(DISTINCT uid) AS rows FROM movie_ratings WHERE score IS NOT NULL
+UNION ALL
+SELECT 'movie', count(DISTINCT mid) FROM movie_ratings WHERE score IS NOT NULL
+"""
+
+
 def _table_counts(store: TableStore, names: dict[str, str], label: str) -> DataFrame:
     out = None
     for key, name in names.items():

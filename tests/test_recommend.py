@@ -165,6 +165,10 @@ def test_offline_laws(spark, small_dir):
         assert all(s > 0 for s in scores) and scores == sorted(scores, reverse=True)
 
 
+def test_export_factors_counts(spark, odd_dir):
+    assert_same(q.export_factors(spark, odd_dir), odd_dir, q.EXPORT_FACTORS_SQL)
+
+
 def test_holdout_precision_row(spark, mid_dir):
     row = q.als_holdout_precision_at_10(spark, mid_dir).first()
     assert row.test_users > 0
