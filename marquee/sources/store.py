@@ -152,9 +152,26 @@ class TableStore:
             return False
         version = self._next_version(name)
         path = self._write_df(df, name, version)
-        self._commit(name, version, {**info, "parts": info["parts"] + [path], "batch": batch_id})
+        levels = info.get("levels", [0] * len(info["parts"])) + [0]
+        self._commit(name, version, {**info, "parts": info["parts"] + [path], "levels": levels, "batch": batch_id})
         return True
 
+    def part_levels(self, name: str) -> tuple[list[str], list[int]]:
+        """The table's parts and their compaction levels, oldest first."""
+        info = self.latest_commit(name) or {"parts": []}
+        return info["parts"], info.get("levels", [0] * len(info["parts"]))
+
+    def merge_tail(self, name: str, count: int, merged: DataFrame, level: int) -> str:
+        """Replace the newest ``count`` parts by ``merged``, at ``level``."""
+        info = self.latest_commit(name)
+        parts, levels = info["parts"], info.get("levels", [0] * len(info["parts"]))
+        version = self._next_version(name)
+        path = self._write_df(merged, name, version)
+        self._commit(name, version, {
+            **info, "parts": parts[:-count] + [path], "levels": levels[:-count] + [level],
+        })
+        return path
+
     def parts(self, name: str) -> int:
         info = self.latest_commit(name)
         return 0 if info is None else len(info["parts"])
@@ -170,7 +187,7 @@ class TableStore:
             raise FileNotFoundError(f"compact needs an existing table {name!r}")
         version = self._next_version(name)
         path = self._write_df(snapshot, name, version)
-        self._commit(name, version, {**info, "parts": [path]})
+        self._commit(name, version, {**info, "parts": [path], "levels": [0]})
         return path
 
     def applied_sources(self, name: str) -> DataFrame:

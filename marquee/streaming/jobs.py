@@ -83,8 +83,10 @@ def run_until_consumed(query: StreamingQuery) -> None:
 
 
 # --------------------------------------------------------------- changelogs
-# Parts a changelog may hold before its writer folds them into one.
-COMPACT_EVERY = 64
+# Tiered compaction: whenever the newest FANOUT parts share a level, they are
+# folded into one part of the next level, so a row is rewritten about
+# log_FANOUT(batches) times and a table holds at most FANOUT parts per level.
+FANOUT = 16
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class Changelog:
 
     def writer(
         self, store: TableStore, per_batch: Callable[[DataFrame, int], DataFrame],
-        compact_every: int | None = COMPACT_EVERY,
+        fanout: int | None = FANOUT,
     ) -> BatchFn:
         self.create(store)
 
@@ -123,16 +125,35 @@ class Changelog:
                 store.append_batch(self.name, per_batch(batch, batch_id), batch_id)
             finally:
                 batch.unpersist()
-            if compact_every and store.parts(self.name) > compact_every:
-                self.compact(store)
+            if fanout:
+                self.merge_levels(store, fanout)
 
         return write
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        snap = self.snapshot(rows) if self.snapshot else self.fold(rows)
+        return snap.select(*self.schema.names)
+
+    def merge_levels(self, store: TableStore, fanout: int) -> None:
+        """Fold the newest ``fanout`` parts into one while they share a level.
+
+        Every fold here is associative, so folding any run of parts and
+        folding the result with the rest gives the same table.
+        """
+        while True:
+            parts, levels = store.part_levels(self.name)
+            tail = levels[-fanout:]
+            if len(tail) < fanout or len(set(tail)) != 1:
+                return
+            rows = self.spark_read(store, parts[-fanout:])
+            store.merge_tail(self.name, fanout, self._folded(rows), tail[0] + 1)
+
+    def spark_read(self, store: TableStore, paths: list[str]) -> DataFrame:
+        return store.spark.read.format(store.fmt).schema(self.schema).load(paths)
+
     def compact(self, store: TableStore) -> None:
         """Fold all parts into one (run by the table's writer)."""
-        rows = store.read(self.name, self.schema)
-        snap = self.snapshot(rows) if self.snapshot else self.fold(rows)
-        store.compact(self.name, snap.select(*self.schema.names))
+        store.compact(self.name, self._folded(store.read(self.name, self.schema)))
 
     def read(self, store: TableStore) -> DataFrame:
         return self.fold(store.read(self.name, self.schema))
@@ -359,8 +380,7 @@ def history_and_recommendations_writer(store: TableStore, pairs: DataFrame) -> B
             lists = recommendations_for(batch, pairs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             store.append_batch(RECOMMENDATIONS.name, lists, batch_id)
             for log in (HISTORY, RECOMMENDATIONS):
-                if store.parts(log.name) > COMPACT_EVERY:
-                    log.compact(store)
+                log.merge_levels(store, FANOUT)
         finally:
             batch.unpersist()
 

@@ -85,9 +85,10 @@ def test_compaction_keeps_the_answer(spark, tmp_path):
     _land(spark, str(folder / "feed"), [EVENTS[:3], EVENTS[3:6], EVENTS[6:9], EVENTS[9:]])
     store = TableStore(spark, str(folder / "store"))
     stream = read_feed(spark, str(folder / "feed"), max_files_per_trigger=1)
-    write = jobs.DEDUP.writer(store, jobs.dedup_batch, compact_every=2)
+    write = jobs.DEDUP.writer(store, jobs.dedup_batch, fanout=2)
     jobs.run_until_consumed(jobs.start(stream, write, str(folder / "ck"), trigger=None))
-    assert store.parts(jobs.DEDUP.name) <= 2
+    parts, levels = store.part_levels(jobs.DEDUP.name)
+    assert len(parts) == 1 and levels == [2]
     got = sorted(tuple(r) for r in jobs.DEDUP.read(store).collect())
     assert len(got) == 8 and (0, 5, 14, 3.5, T0 + 7300) in got
     history = TableStore(spark, str(folder / "hist"))
