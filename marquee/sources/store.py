@@ -9,13 +9,14 @@ only when a small commit file naming it is written after all of its data, so
 * replacing never appends: a new version lists only its own folder;
 * an append lists the previous parts plus its own, together with the landed
   source paths it applied, so a rerun can skip sources already applied;
-* an upsert rewrites the rows of the keys it touches and records the
-  micro-batch id, so a replayed batch is recognised and skipped.
+* a micro-batch append records its batch id, so a replayed batch is
+  recognised and skipped; parts can be folded into fewer parts (compaction)
+  without changing what the table holds.
 
 Layout under ``root``::
 
     <name>/v00000007/...          data written by Spark
-    <name>/_commits/v00000007     JSON: parts, ledgers, batch id
+    <name>/_commits/v00000007     JSON: parts, part levels, ledgers, batch id
 
 Versions are never deleted by this module; retention is left to the
 operator of the store. One writer per table is assumed.
@@ -213,39 +214,3 @@ class TableStore:
             name, version, {**info, "parts": info["parts"] + [path], "ledgers": info.get("ledgers", []) + [ledger]}
         )
         return path
-
-    def upsert(
-        self,
-        name: str,
-        updates: DataFrame,
-        keys: Sequence[str],
-        batch_id: int | None = None,
-        delete_when: str | None = None,
-    ) -> bool:
-        """Replace the rows of every key present in ``updates``.
-
-        Rows of other keys are kept. When ``delete_when`` names a boolean
-        column of ``updates``, keys whose update row has it true are removed
-        instead of written; the column itself is not stored. With a
-        ``batch_id``, a batch already applied is skipped and False returned.
-        """
-        info = self.latest_commit(name)
-        if batch_id is not None and info is not None and info.get("batch", -1) >= batch_id:
-            return False
-        data_cols = [c for c in updates.columns if c != delete_when]
-        if info is None:
-            merged = updates
-        else:
-            current = self.read(name)
-            kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-            if delete_when is not None:
-                kept = kept.withColumn(delete_when, F.lit(False))
-            merged = kept.unionByName(updates)
-        if delete_when is not None:
-            merged = merged.where(~F.coalesce(F.col(delete_when), F.lit(False)))
-        merged = merged.select(*data_cols)
-        version = self._next_version(name)
-        path = self._write_df(merged, name, version)
-        extra = {} if batch_id is None else {"batch": batch_id}
-        self._commit(name, version, {"parts": [path], "ledgers": [], **extra})
-        return True
