@@ -125,7 +125,7 @@ class TableStore:
         """Write ``df`` as the table's whole new contents and publish it last."""
         version = self._next_version(name)
         path = self._write_df(df, name, version, partition_by)
-        self._commit(name, version, {"parts": [path], "ledgers": [], **extra})
+        self._commit(name, version, {"parts": [path], "levels": [0], "ledgers": [], **extra})
         return path
 
     def create(self, name: str, schema: T.StructType) -> None:
@@ -210,7 +210,9 @@ class TableStore:
         path = self._write_df(df, name, version)
         ledger = f"{self.root}/{name}/_ledger/{version}"
         sources.select("path").distinct().write.mode("errorifexists").parquet(ledger)
-        self._commit(
-            name, version, {**info, "parts": info["parts"] + [path], "ledgers": info.get("ledgers", []) + [ledger]}
-        )
+        levels = info.get("levels", [0] * len(info["parts"])) + [0]
+        self._commit(name, version, {
+            **info, "parts": info["parts"] + [path], "levels": levels,
+            "ledgers": info.get("ledgers", []) + [ledger],
+        })
         return path
