@@ -74,12 +74,17 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/late")
 
 
-def _recommender(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+def _recommender(spark: SparkSession, data_dir: str, label: str, with_late_events: bool = False) -> TableStore:
     folder = run_dir(spark, label)
     store = TableStore(spark, f"{folder}/store")
     pairs = jobs.similarity_edges(spark, read_table(spark, data_dir, "movie_factors"), store)
-    query = jobs.run_recommender(_feed(spark, data_dir), store, pairs, f"{folder}/checkpoint")
-    jobs.run_until_consumed(query)
+    queries = [jobs.run_recommender(_feed(spark, data_dir), store, pairs, f"{folder}/checkpoint")]
+    if with_late_events:
+        # The side output runs next to the main job on the same feed.
+        late = jobs.late_events(_feed(spark, data_dir))
+        queries.append(jobs.capture_feed(late, f"{folder}/late_events", f"{folder}/late_checkpoint"))
+    for query in queries:
+        jobs.run_until_consumed(query)
     return store
 
 
@@ -99,8 +104,9 @@ def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole streaming job: dedup, history state, refreshed lists, merged table."""
-    return jobs.RECOMMENDATIONS.read(_recommender(spark, data_dir, "recommender-job"))
+    """Whole streaming job: dedup, history state, refreshed lists, merged
+    table, with late events written to their own table alongside."""
+    return jobs.RECOMMENDATIONS.read(_recommender(spark, data_dir, "recommender-job", with_late_events=True))
 
 
 _DEDUP_SQL = """
