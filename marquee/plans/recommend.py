@@ -187,7 +187,10 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 unseen movies per user, scored by similarity-weighted recent ratings."""
     ratings = _t(spark, data_dir, "movie_ratings").where(F.col("timestamp").isNotNull())
     history = sim.recent_history(quality.latest_ratings(ratings), HISTORY)
-    return sim.item_based_scores(history, item_similarity_pairs(spark, data_dir), TOP_K)
+    # The pair search is the expensive step and its result is read twice (size
+    # check, then join), so it is written to the checkpoint folder once.
+    pairs = item_similarity_pairs(spark, data_dir).checkpoint()
+    return sim.item_based_scores(history, pairs, TOP_K)
 
 
 ITEM_BASED_RECOMMENDATIONS_SQL = _PAIRS_SQL + """,
