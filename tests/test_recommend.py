@@ -242,3 +242,16 @@ def test_hot_lsh_bucket_is_split_into_blocks(spark):
     hot = {(a, b) for a in range(40) for b in range(40) if a != b}
     assert hot <= set(approx)
     assert all(exact[p] == s for p, s in approx.items())
+
+
+def test_scoring_plans_have_no_cross_joins(spark, mid_dir):
+    plans = [
+        q.user_recommendations(spark, mid_dir),
+        q.user_recommendations_unrated(spark, mid_dir),
+        q.item_similarity_pairs(spark, mid_dir),
+        q.approx_similar_items(spark, mid_dir),
+    ]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "FlatMapCoGroupsInPandas" in plan or "FlatMapGroupsInPandas" in plan
