@@ -255,3 +255,11 @@ def test_scoring_plans_have_no_cross_joins(spark, mid_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "FlatMapCoGroupsInPandas" in plan or "FlatMapGroupsInPandas" in plan
+
+
+def test_empty_factor_tables(spark):
+    empty = spark.createDataFrame([], "id long, features array<double>")
+    movies = spark.createDataFrame([(1,)], "mid long")
+    assert sim.item_similarity_pairs(empty).count() == 0
+    assert sim.approx_similar_pairs(empty).count() == 0
+    assert cf.user_recommendations(empty, empty, movies).count() == 0
