@@ -63,3 +63,31 @@ def test_hot_movie_with_a_third_of_the_rows(spark):
     assert "partial_count" in plan
     report = {r.check: r.rows for r in quality.rating_quality_report(df, df.select("mid").distinct()).collect()}
     assert report["total"] == len(rows) and report["repeated_pair"] == 1
+
+
+def test_queries_on_empty_tables(spark, tmp_path):
+    from marquee.plans import ingest, recommend, sketch_queries, statistics
+    from marquee.sources.tables import TABLE_SCHEMAS
+
+    folder = str(tmp_path / "empty")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    spark.conf.set("marquee.store.dir", str(tmp_path / "store"))
+    try:
+        queries = [
+            statistics.rating_counts, statistics.monthly_rating_counts, statistics.genre_top_movies,
+            statistics.genre_rating_counts, statistics.recently_popular, statistics.statistics_job,
+            q.rating_quality_report, q.latest_ratings, q.catalog_unknown_genres, q.cold_catalog_movies,
+            sketch_queries.approx_distinct_raters, sketch_queries.approx_median_score,
+            sketch_queries.approx_top_rated_movies,
+            recommend.user_recommendations, recommend.similar_items, recommend.similar_movie_groups,
+            recommend.item_based_recommendations, recommend.approx_similar_items,
+            ingest.load_job, ingest.quarantine_bad_lines, ingest.merge_catalog_revisions,
+            ingest.append_landed_ratings, ingest.cluster_tables,
+        ]
+        for query in queries:
+            rows = query(spark, folder).collect()
+            if query is q.rating_quality_report:
+                assert {r.check: r.rows for r in rows}["total"] == 0
+    finally:
+        spark.conf.unset("marquee.store.dir")
