@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import benchmark_overlap, exact_copies, language, near_copies, packing, quality, toxicity
+from marquee.llm import benchmark_overlap, exact_copies, language, near_copies, packing, quality, repeated_spans, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +59,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.find_near_copies(_table(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur again."""
+    cut = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
+    lengths = F.transform("removed", lambda run: run["stop"] - run["start"])
+    return cut.select(
+        "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document; every third fold of the labels is held out."""
     held_out = fold(F.col("doc_id"), 3) == 1
