@@ -45,7 +45,7 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
         factor = np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64))
         hashed = hashed[:-width] * factor + hashed[width:]
         width *= 2
-    return mix(hashed)
+    return hashed
 
 
 def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
@@ -66,10 +66,11 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 2), np.uint64)
     window = length - GRAM + 1
     hashed = _gram_hashes(data, GRAM)
-    least = _sliding(hashed, window, np.minimum)
-    edge = np.zeros(window - 1, np.uint64)
+    order = ((hashed * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(32)).astype(np.uint32)
+    least = _sliding(order, window, np.minimum)
+    edge = np.zeros(window - 1, np.uint32)
     reach = _sliding(np.concatenate([edge, least, edge]), window, np.maximum)
-    places = np.flatnonzero(reach == hashed)
+    places = np.flatnonzero(reach == order)
     # Text on a side: grams that follow one another up to half the window.
     steps = np.arange(0, window // 2 - GRAM, GRAM)
     padded = np.concatenate([np.zeros(window, np.uint64), hashed, np.zeros(window, np.uint64)])
@@ -77,7 +78,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     for step in steps:
         sides[:, 0] = mix(sides[:, 0] + padded[places + window + step])
         sides[:, 1] = mix(sides[:, 1] + padded[places + window - step]) ^ np.uint64(1)
-    return places, hashed[places], sides
+    return places, mix(hashed[places]), sides
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,14 +92,16 @@ def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                places, hashed, sides = anchors(np.frombuffer(text.as_buffer() or b"", np.uint8), length)
-                if len(places):
-                    yield pa.RecordBatch.from_pydict({
-                        "key": pa.array(np.full(len(places), key)), "place": pa.array(places),
-                        "anchor": pa.array(hashed.view(np.int64)), "after": pa.array(sides[:, 0].copy().view(np.int64)),
-                        "before": pa.array(sides[:, 1].copy().view(np.int64)),
-                    })
+            found = [anchors(np.frombuffer(text.as_buffer() or b"", np.uint8), length) for text in batch.column(1)]
+            if not found:
+                continue
+            places, hashed, sides = map(np.concatenate, zip(*found))
+            after, before = np.ascontiguousarray(sides.T).view(np.int64)
+            keys = np.repeat(batch.column(0).to_numpy(), [len(own) for own, _, _ in found])
+            columns = [keys, places, hashed.view(np.int64), after, before]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in columns], names=["key", "place", "anchor", "after", "before"]
+            )
 
     return docs.mapInArrow(run, "key long, place long, anchor long, after long, before long")
 
@@ -129,7 +132,7 @@ def _repeated_in_shard(length: int):
     def run(table: pa.Table) -> pa.Table:
         parts = table["part"].to_pylist()
         text = np.frombuffer(BREAK.join(parts) + BREAK, np.uint8)
-        previous, common = common_prefixes(text, suffix_array(text, length))
+        previous, common = common_prefixes(text, suffix_array(text, length), length)
         hit = np.flatnonzero(common >= length)
         again = np.zeros(len(text), bool)
         again[hit] = again[previous[hit]] = True

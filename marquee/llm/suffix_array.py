@@ -7,7 +7,7 @@ import numpy as np
 
 def _rank(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """Dense ranks of ``keys`` and how many there are."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
@@ -56,7 +56,7 @@ def _sorted_leftmost(text: np.ndarray, smaller: np.ndarray, at: np.ndarray, dept
         if different == len(at):
             break
         run, covered = 2 * run, 2 * covered
-    return at[np.argsort(names, kind="stable")]
+    return at[np.argsort(names)]
 
 
 def _deal(places: list[np.ndarray], text: np.ndarray, inbox: list[list[np.ndarray]]) -> None:
@@ -111,11 +111,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([part for c in range(256) for part in (larger[c], smallest[c][::-1])])
 
 
-def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_prefixes(text: np.ndarray, suffixes: np.ndarray, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """For each place, the suffix sorted before it and the length of their common prefix.
 
     Where a place and its left neighbour follow two places that are neighbours
-    too, its value is one less. Only the other places are compared.
+    too, its value is one less. Only the other places are compared. Lengths below
+    ``least`` may be given as smaller than they are, which spares most of the work.
     """
     n = len(text)
     previous = np.full(n, -1, np.int32)
@@ -130,6 +131,9 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray,
     a, b = compare.astype(np.int64), previous[compare].astype(np.int64)
     length = np.zeros(len(compare), np.int64)
     open_ = np.flatnonzero(b >= 0)
+    if least >= 8:  # a long common prefix shows at its end
+        open_ = open_[np.maximum(a[open_], b[open_]) + least <= n]
+        open_ = open_[words[a[open_] + least - 8] == words[b[open_] + least - 8]]
     while len(open_):
         i, j = a[open_] + length[open_], b[open_] + length[open_]
         apart = words[np.minimum(i, n)] ^ words[np.minimum(j, n)]
