@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a text field (spaces, tabs, CR, ...).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, which do not count at either end of a text field.
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 # An optional minus sign followed by decimal digits.
 _INTEGER_TEXT = r"^-?[0-9]+$"
@@ -24,7 +24,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_edges(c: str | Column) -> Column:
     """Remove characters U+0000..U+0020 from both ends; inner text stays."""
-    return F.regexp_replace(col_of(c), _EDGE_CONTROL, "")
+    return F.btrim(col_of(c), F.lit(_EDGE_CONTROL))
 
 
 def parse_long(text: str | Column) -> Column:
@@ -61,12 +61,3 @@ def dot(a: str | Column, b: str | Column) -> Column:
     """Dot product of two equal-length double arrays."""
     pairs = F.arrays_zip(col_of(a).alias("x"), col_of(b).alias("y"))
     return F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["x"] * p["y"])
-
-
-def norm(a: str | Column) -> Column:
-    """Euclidean length of a double array."""
-    return F.sqrt(F.aggregate(col_of(a), F.lit(0.0), lambda acc, x: acc + x * x))
-
-
-def as_doubles(a: str | Column) -> Column:
-    return col_of(a).cast("array<double>")

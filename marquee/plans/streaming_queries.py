@@ -7,17 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee import schemas
 from marquee.session import run_dir
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 from marquee.streaming import jobs
-from marquee.streaming.feed import read_feed
-
-FEED_FILE = "rating_feed.parquet"
+from marquee.streaming.feed import read_feed_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, file_glob=FEED_FILE)
+    return read_feed_table(spark, table_path(data_dir, "rating_feed"))
 
 
 def _run(spark: SparkSession, data_dir: str, label: str, log: jobs.Changelog, per_batch, dedup: bool = True) -> DataFrame:
@@ -32,7 +31,7 @@ def rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed taken in as a typed stream and captured unchanged."""
     folder = run_dir(spark, "rating-stream")
     jobs.run_until_consumed(jobs.capture_feed(_feed(spark, data_dir), f"{folder}/events", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/events")
+    return spark.read.schema(schemas.RATING_EVENT).parquet(f"{folder}/events")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "late")
     late = jobs.late_events(_feed(spark, data_dir))
     jobs.run_until_consumed(jobs.capture_feed(late, f"{folder}/late", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/late")
+    return spark.read.schema(late.schema).parquet(f"{folder}/late")
 
 
 def _recommender(spark: SparkSession, data_dir: str, label: str, with_late_events: bool = False) -> TableStore:

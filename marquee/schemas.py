@@ -54,10 +54,3 @@ RECOMMENDATION = T.StructType([
 ])
 
 RECOMMENDATIONS = T.ArrayType(RECOMMENDATION)
-
-# The genre vocabulary that genre rankings use by default (19 genres).
-DEFAULT_GENRES = [
-    "Action", "Adventure", "Animation", "Children", "Comedy", "Crime", "Documentary",
-    "Drama", "Fantasy", "Film-Noir", "Horror", "IMAX", "Musical", "Mystery", "Romance",
-    "Sci-Fi", "Thriller", "War", "Western",
-]

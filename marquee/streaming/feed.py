@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee import schemas
 
@@ -13,9 +12,6 @@ EVENT_KEY = ["uid", "mid", "score", "timestamp"]
 # The micro-batch interval of the streaming jobs.
 TRIGGER_INTERVAL = "2 seconds"
 
-# How long after an event's first delivery a redelivery may still arrive.
-REDELIVERY_HORIZON = "1 day"
-
 
 def read_feed(
     spark: SparkSession,
@@ -38,19 +34,19 @@ def read_feed(
     return reader.load(folder)
 
 
-def drop_redeliveries(events: DataFrame, horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
-    """One delivery per event.
+def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The feed table at ``path`` as a stream, be it one file or a folder of files."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isDirectory():
+        return read_feed(spark, path)
+    return read_feed(spark, path.rpartition("/")[0], file_glob=target.getName())
 
-    With a ``horizon``, state is bounded: a seen event is forgotten once the
-    arrival-time watermark passes it by ``horizon``, and a row arriving that
-    far behind the newest arrival is discarded by the watermark. With
-    ``horizon=None`` every seen event is remembered (exact, unbounded state).
-    """
-    if horizon is None:
-        return events.dropDuplicates(EVENT_KEY)
-    return events.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(EVENT_KEY)
 
+def drop_redeliveries(events: DataFrame) -> DataFrame:
+    """One delivery per event, however late or out of order deliveries arrive.
 
-def event_time(events: DataFrame) -> DataFrame:
-    """Adds ``event_at``, the rating time as a timestamp."""
-    return events.withColumn("event_at", F.timestamp_seconds("timestamp"))
+    Every seen event stays in the state store, so no event is lost and none is
+    counted twice. Use the RocksDB state store for long-lived feeds.
+    """
+    return events.dropDuplicates(EVENT_KEY)

@@ -29,7 +29,7 @@ from marquee.operators import similarity as sim
 from marquee.operators.ranking import top_k_per_group
 from marquee.session import ship_package
 from marquee.sources.store import TableStore
-from marquee.streaming.feed import EVENT_KEY, REDELIVERY_HORIZON, TRIGGER_INTERVAL, drop_redeliveries
+from marquee.streaming.feed import EVENT_KEY, TRIGGER_INTERVAL, drop_redeliveries
 
 HISTORY_SIZE = 20
 TOP_K = 10
@@ -390,20 +390,22 @@ def history_and_recommendations_writer(store: TableStore, pairs: DataFrame) -> B
 # ------------------------------------------------------------ whole runs
 def run_changelog_job(
     events: DataFrame, store: TableStore, log: Changelog, per_batch, checkpoint: str,
-    dedup: bool = True, horizon: str | None = REDELIVERY_HORIZON, trigger: str | None = TRIGGER_INTERVAL,
+    dedup: bool = True, trigger: str | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Start a job that appends ``per_batch(batch)`` to ``log`` every micro-batch."""
-    stream = drop_redeliveries(events, horizon) if dedup else events
+    stream = drop_redeliveries(events) if dedup else events
     return start(stream, log.writer(store, per_batch), checkpoint, trigger)
 
 
 def run_recommender(
     events: DataFrame, store: TableStore, pairs: DataFrame, checkpoint: str,
-    horizon: str | None = REDELIVERY_HORIZON, trigger: str | None = TRIGGER_INTERVAL,
+    trigger: str | None = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
-    """Start the streaming recommender: dedup → per-user history state →
-    item-based lists for the users of each micro-batch → stored upserts."""
-    history = user_history_stream(drop_redeliveries(events, horizon))
+    """Start the streaming recommender: per-user history state → item-based
+    lists for the users of each micro-batch → stored upserts.
+
+    A redelivered event leaves a history as it is, so none are dropped before."""
+    history = user_history_stream(events)
     return start(history, history_and_recommendations_writer(store, pairs), checkpoint, trigger, output_mode="update")
 
 

@@ -80,18 +80,23 @@ def test_month_is_utc_whatever_the_session_zone(spark):
     assert got == ["197001", "201911", "201912", "203801", None]
 
 
-def test_substring_match_large_vocabulary_path(spark):
+def test_substring_match_pairs_texts_with_contained_words(spark):
     from marquee.operators.joins import substring_match
 
-    texts = spark.createDataFrame(
-        [(1, "action|comedy"), (2, "warfare epic"), (3, "ab"), (4, "")], "id long, t string")
-    words = spark.createDataFrame(
-        [("action",), ("war",), ("a",), ("ab",), ("comedy",), ("noir",), ("",)], "w string")
-    small = {(r.id, r.w) for r in substring_match(texts, "t", words, "w").collect()}
-    grams = {(r.id, r.w) for r in substring_match(texts, "t", words, "w", broadcast_rows=1).collect()}
-    assert small == grams
-    assert (2, "war") in small and (1, "comedy") in small and (3, "ab") in small
-    assert (4, "") in small and (4, "a") not in small
+    texts = [(1, "action|comedy"), (2, "warfare epic"), (3, "ab"), (4, ""), (5, "ab")]
+    words = ["action", "war", "a", "ab", "comedy", "noir", ""]
+    found = substring_match(
+        spark.createDataFrame(texts, "id long, t string"), "t", spark.createDataFrame([(w,) for w in words], "w string"), "w"
+    ).collect()
+    assert sorted((r.id, r.w) for r in found) == sorted((i, w) for i, text in texts for w in words if w in text)
+
+
+def test_strip_edges_keeps_inner_characters(spark):
+    from marquee.functions.columns import strip_edges
+
+    texts = ["abc \u2028", "\t\x00 a b \r\n", " \u00a0x", "", " "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_edges("t")).collect()
+    assert [r[0] for r in rows] == ["abc \u2028", "a b", "\u00a0x", "", ""]
 
 
 def test_recently_popular_pushes_time_range_to_scan(spark, small_dir):

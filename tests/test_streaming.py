@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import quality, similarity as sim
 from marquee.sources.store import TableStore
+from marquee.plans import streaming_queries
 from marquee.streaming import jobs
 from marquee.streaming.feed import read_feed
 
@@ -180,3 +181,22 @@ def test_history_state_is_bounded_to_twenty(spark, tmp_path):
     store = _run_recommender(spark, tmp_path, "bounded", [rows[:15], rows[15:]])
     hist = jobs.HISTORY.read(store).where(F.col("uid") == 9).orderBy("rank").collect()
     assert [r.mid for r in hist] == list(range(129, 109, -1))
+
+
+def test_old_files_and_late_redeliveries_count_once(spark, tmp_path):
+    day = 86400
+    rows = [(i, 1, i % 2, 4.0, T0 + i * day, T0 + i * day) for i in range(4)]
+    late = (9, *rows[3][1:5], T0 + 9 * day)
+    _land(spark, str(tmp_path / "feed"), [[row] for row in reversed(rows)] + [[late]])
+    store = TableStore(spark, str(tmp_path / "store"))
+    feed = read_feed(spark, str(tmp_path / "feed"), max_files_per_trigger=1)
+    jobs.run_until_consumed(jobs.run_changelog_job(
+        feed, store, jobs.MOVIE_COUNTS, jobs.movie_counts_batch, str(tmp_path / "ck"), trigger=None))
+    assert {r.mid: r["count"] for r in jobs.MOVIE_COUNTS.read(store).collect()} == {0: 2, 1: 2}
+
+
+def test_feed_stored_as_a_folder(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/rating_feed.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "rating_feed.parquet"))
+    for query in (streaming_queries.rating_stream, streaming_queries.stream_rating_counts):
+        assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, small_dir).collect())
