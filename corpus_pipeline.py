@@ -15,7 +15,7 @@ from marquee.llm.common import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that resemble examples labelled toxic."""
-    return toxicity.drop_toxic(docs, queries.toxic_examples(spark, sf_dir))
+    return toxicity.drop_toxic(docs, *queries.toxic_examples(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

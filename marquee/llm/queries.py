@@ -20,19 +20,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def toxic_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled texts to learn toxicity from; every fourth fold is held out."""
+def toxic_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Texts and labels to learn toxicity from; every fourth fold is held out."""
+    example = F.col("doc_id").alias("example")
     labels = _table(spark, data_dir, "labels").where(fold(F.col("doc_id"), 4) != 2)
-    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return labels.join(texts, "doc_id").select(
-        F.col("doc_id").alias("example"), "text", F.col("toxic").alias("label")
-    )
+    return _table(spark, data_dir, "documents").select(example, "text"), labels.select(example, F.col("toxic").alias("label"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, with the labelled examples it rests on."""
     docs = _table(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(docs, toxic_examples(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, *toxic_examples(spark, data_dir))
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted", "evidence")
 
 

@@ -20,11 +20,11 @@ gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from marquee.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 BLOCK = 64
+GROUP = 8  # blocks that are compared at a time
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Index:
     labels: np.ndarray
     weights: np.ndarray  # votes of an example of each label
     base: float
-    postings: list[list[tuple[np.ndarray, np.ndarray]]]  # term -> block -> places, values
+    postings: np.ndarray  # block x term x place: the weight of a term in each example of a block
     block_max: np.ndarray  # term x block
 
     def vector(self, terms: list[int], counts: list[int]) -> np.ndarray:
@@ -71,21 +72,19 @@ class Index:
     def nearest(self, terms: list[int], values: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine, exactly; equal ones by their place."""
         bounds = values @ self.block_max[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[0][0] - 1e-9:
+        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > 0)]
+        cosines, places = np.zeros(0), np.zeros(0, np.int64)
+        for start in range(0, len(order), GROUP):
+            group = order[start : start + GROUP, None]
+            if len(cosines) == k and bounds[order[start]] < cosines[-1] - 1e-9:
                 break
-            cosine = np.zeros(BLOCK)
-            for term, value in zip(terms, values):
-                places, weights = self.postings[term][block]
-                cosine[places] += value * weights
-            for place in np.flatnonzero(cosine):
-                found = (float(cosine[place]), -int(block * BLOCK + place))
-                if len(best) < k:
-                    heapq.heappush(best, found)
-                elif found > best[0]:
-                    heapq.heapreplace(best, found)
-        return [(cosine, -place) for cosine, place in sorted(best, reverse=True)]
+            cosines = np.concatenate([cosines, (values @ self.postings[group, terms]).ravel()])
+            places = np.concatenate([places, (group * BLOCK + np.arange(BLOCK)).ravel()])
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            kept = np.flatnonzero((cosines > 0) & (cosines >= least))
+            kept = kept[np.lexsort((places[kept], -cosines[kept]))][:k]
+            cosines, places = cosines[kept], places[kept]
+        return list(zip(cosines.tolist(), places.tolist()))
 
 
 def _term_counts(docs: DataFrame, keys: list[str], text_col: str, terms: list[str]) -> DataFrame:
@@ -109,21 +108,26 @@ def _term_counts(docs: DataFrame, keys: list[str], text_col: str, terms: list[st
     return docs.select(*keys, text_col).mapInArrow(run, schema)
 
 
-def _drawn(examples: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, int]]:
-    """Distinct labelled texts, at most ``settings.examples`` of each label, and how many there were."""
+def _examples(texts: DataFrame, labels: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, int]]:
+    """``example, label, text`` of distinct texts, at most ``settings.examples`` of
+    each label, and how many of each there were.
+
+    Texts meet their labels as hashes; only the drawn ones are read in full.
+    """
+    hashed = texts.where("text is not null").withColumn("draw", F.xxhash64(F.lower("text")))
     distinct = (
-        examples.where("label is not null and text is not null")
-        .groupBy(F.xxhash64(F.lower("text")).alias("draw"))
-        .agg(F.min(F.struct("example", "label")).alias("one"))
-        .select("draw", "one.*")
+        hashed.select("example", "draw").join(labels.where("label is not null"), "example")
+        .groupBy("draw").agg(F.min(F.struct("example", "label")).alias("one")).select("draw", "one.*")
     )
     distinct = stored(distinct, "labelled")
     sizes = {int(row["label"]): row["count"] for row in distinct.groupBy("label").count().collect()}
-    drawn = None
+    drawn = distinct.limit(0)
     for label in sizes:
         part = distinct.where(F.col("label") == label).orderBy("draw", "example").limit(settings.examples)
-        drawn = part if drawn is None else drawn.unionByName(part)
-    return drawn, sizes
+        drawn = drawn.unionByName(part)
+    # At most settings.examples ids of each label, so they may be broadcast.
+    chosen = hashed.join(F.broadcast(drawn), ["example", "draw"]).dropDuplicates(["draw"])
+    return stored(chosen.select("example", "label", "text"), "examples"), sizes
 
 
 def _marked_terms(texts: DataFrame, settings: Settings) -> list[str]:
@@ -152,19 +156,15 @@ def _index(rows: list, terms: list[str], idf: np.ndarray, sizes: dict[int, int])
     weights = weights / max(weights.max(), 1e-9)
     empty = np.array([not row["terms"] for row in rows], bool)
     base = float((weights[labels] * labels)[empty].sum() / max(weights[labels][empty].sum(), 1e-9)) if len(rows) else 0.0
-    index = Index({t: i for i, t in enumerate(terms)}, idf, [], np.zeros(0), weights, base, [], np.zeros((len(terms), 0)))
+    index = Index({t: i for i, t in enumerate(terms)}, idf, [], np.zeros(0), weights, base, np.zeros(0), np.zeros(0))
     held = [row for row in rows if row["terms"]]
     vectors = [index.vector(row["terms"], row["counts"]) for row in held]
     order = sorted(range(len(held)), key=lambda i: (held[i]["terms"][int(np.argmax(vectors[i]))], str(held[i]["example"])))
     blocks = -(-len(held) // BLOCK)
-    lists = [[([], []) for _ in range(blocks)] for _ in terms]
-    index.block_max = np.zeros((len(terms), blocks))
+    index.postings = np.zeros((blocks, len(terms), BLOCK))
     for place, i in enumerate(order):
-        for term, value in zip(held[i]["terms"], vectors[i]):
-            places, values = lists[term][place // BLOCK]
-            places.append(place % BLOCK), values.append(value)
-            index.block_max[term, place // BLOCK] = max(index.block_max[term, place // BLOCK], value)
-    index.postings = [[(np.array(p, np.int64), np.array(v, float)) for p, v in row] for row in lists]
+        index.postings[place // BLOCK, held[i]["terms"], place % BLOCK] = vectors[i]
+    index.block_max = index.postings.max(axis=2).T
     index.keys = [held[i]["example"] for i in order]
     index.labels = np.array([held[i]["label"] for i in order], int)
     return index
@@ -172,49 +172,45 @@ def _index(rows: list, terms: list[str], idf: np.ndarray, sizes: dict[int, int])
 
 def score_toxicity(
     docs: DataFrame,
-    examples: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     settings: Settings = Settings(),
 ) -> DataFrame:
     """One row per document: ``id_col, score, predicted, evidence``.
 
-    ``examples`` has the columns ``example`` (an id), ``text`` and ``label`` (0
-    or 1). ``score`` lies between 0 and 1; ``evidence`` lists the neighbours
+    The labelled examples are ``texts`` (``example``, an id, and ``text``) with
+    a row in ``labels`` (``example`` and ``label``, 0 or 1). ``score`` lies between 0 and 1; ``evidence`` lists the neighbours
     with their similarity and label, nearest first.
     """
     ship_package(docs.sparkSession)
-    drawn, sizes = _drawn(examples, settings)
-    if drawn is None:
-        terms, rows = [], []
-    else:
-        # The draw holds at most two times settings.examples ids, so it may be broadcast.
-        texts = examples.select("example", "text", F.xxhash64(F.lower("text")).alias("draw")).join(
-            F.broadcast(drawn), ["example", "draw"]
-        ).dropDuplicates(["draw"])
-        texts = stored(texts, "examples")
-        terms = _marked_terms(texts, settings)
-        rows = _term_counts(texts, ["example", "label"], "text", terms).collect()
+    examples, sizes = _examples(texts, labels, settings)
+    terms = _marked_terms(examples, settings)
+    rows = _term_counts(examples, ["example", "label"], "text", terms).collect()
     counted = stored(_term_counts(docs, [id_col], text_col, terms), "terms")
     total = counted.count()
     df = np.zeros(len(terms))
     for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         df[row["term"]] = row["count"]
-    index = _index(rows, terms, np.log((1 + total) / (1 + df)) + 1e-6, sizes if drawn is not None else {})
+    index = _index(rows, terms, np.log((1 + total) / (1 + df)) + 1e-6, sizes)
     example_type = examples.schema["example"].dataType
 
+    def judged(held: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[dict]]:
+        near = index.nearest(list(held), index.vector(list(held), list(counts)), settings.neighbours) if held else []
+        votes = [cosine * index.weights[index.labels[i]] for cosine, i in near]
+        ones = sum(vote for vote, (_, i) in zip(votes, near) if index.labels[i] == 1)
+        base = settings.base_votes
+        return min(1.0, float((ones + base * index.base) / (sum(votes) + base))), [
+            {"example": index.keys[i], "similarity": cosine, "label": int(index.labels[i])} for cosine, i in near
+        ]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=10_000)(judged)  # copies and short texts often hold the same terms
         for batch in batches:
-            scores, evidence = [], []
-            for held, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                near = index.nearest(held, index.vector(held, counts), settings.neighbours) if held else []
-                votes = np.array([cosine * index.weights[index.labels[i]] for cosine, i in near])
-                ones = sum(vote for vote, (_, i) in zip(votes, near) if index.labels[i] == 1)
-                base = settings.base_votes
-                scores.append(min(1.0, float((ones + base * index.base) / (votes.sum() + base))))
-                evidence.append([
-                    {"example": index.keys[i], "similarity": cosine, "label": int(index.labels[i])} for cosine, i in near
-                ])
+            found = [known(tuple(held), tuple(counts))
+                     for held, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            scores, evidence = [score for score, _ in found], [near for _, near in found]
             yield pa.RecordBatch.from_pydict({
                 id_col: batch.column(0), "score": pa.array(scores, pa.float64()),
                 "predicted": pa.array([int(s >= settings.threshold) for s in scores], pa.int32()),
@@ -234,10 +230,10 @@ def score_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, examples: DataFrame, text_col: str = "text", settings: Settings = Settings()
+    docs: DataFrame, texts: DataFrame, labels: DataFrame, text_col: str = "text", settings: Settings = Settings()
 ) -> DataFrame:
     """``docs`` without the rows whose text is predicted toxic; columns unchanged."""
     key = fresh("text")
     keyed = docs.withColumn(key, F.xxhash64(text_col))
-    toxic = score_toxicity(keyed, examples, key, text_col, settings).where("predicted = 1").select(key).distinct()
+    toxic = score_toxicity(keyed, texts, labels, key, text_col, settings).where("predicted = 1").select(key).distinct()
     return keyed.join(toxic, key, "left_anti").select(docs.columns)

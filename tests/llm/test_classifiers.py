@@ -61,13 +61,14 @@ def odd_docs(docs_of):
 def test_toxicity_of_odd_rows(spark, odd_docs):
     rows = [(i, f"some moron w{i}" if i % 3 == 0 else f"some words w{i}", int(i % 3 == 0)) for i in range(60)]
     examples = spark.createDataFrame([*rows, (90, None, 1), (91, "x", None)], "example long, text string, label int")
-    found = toxicity.score_toxicity(odd_docs, examples).collect()
+    texts, labels = examples.select("example", "text"), examples.select("example", "label")
+    found = toxicity.score_toxicity(odd_docs, texts, labels).collect()
     assert sorted((r["doc_id"] or 0, r["predicted"]) for r in found) == [(0, 0), (1, 0), (2, 0), (3, 0), (3, 0), (5, 1)]
     assert all(e["label"] == 1 for r in found for e in r["evidence"])
-    left = toxicity.drop_toxic(odd_docs, examples)
+    left = toxicity.drop_toxic(odd_docs, texts, labels)
     assert left.count() == 5 and left.schema == odd_docs.schema
-    assert {r["score"] for r in toxicity.score_toxicity(odd_docs, examples.limit(0)).collect()} == {0.0}
-    assert toxicity.score_toxicity(odd_docs.limit(0), examples).count() == 0
+    assert {r["score"] for r in toxicity.score_toxicity(odd_docs, texts, labels.limit(0)).collect()} == {0.0}
+    assert toxicity.score_toxicity(odd_docs.limit(0), texts, labels).count() == 0
 
 
 def test_quality_of_odd_rows(spark, odd_docs):
