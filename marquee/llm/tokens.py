@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 import unicodedata
 from collections.abc import Callable
 
-import numpy as np
 import regex
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 200_000
 
 # The tokenizer's own rule for cutting normalised text into words.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
+
+# The same rule spelled out for Latin letters and common punctuation, which is several times as fast.
+LETTERS, NUMBERS, SPACES = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+BEYOND_LATIN = re.compile("[^\0-\u024f\u2010-\u2027\u2030-\u205e]")
 
 
 class RecentValues(dict):
@@ -35,42 +41,48 @@ class RecentValues(dict):
         return value
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte: itself if printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
-    The tokenizer drops white space and never merges across it, so the ids of
-    a text are those of its space-separated pieces in order. Pieces and words
-    repeat a lot; the latest ones are kept and the tokenizer sees only new ones.
+    Words are found in the lower-cased text by the tokenizer's own rule, and it
+    never merges across them. They repeat a lot, so the ids of the latest ones
+    are kept and the merges run only for new ones. A text that needs more than
+    lower-casing (control tokens, decomposed letters, a final sigma) goes
+    through the whole tokenizer.
     """
 
+    BYTES = _byte_characters()
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._merge = self._tokenizer.model.tokenize
         self._words = RecentValues(self._word)
-        self._pieces = RecentValues(self._piece)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, text.split(" ")))
-
-    def _piece(self, piece: str) -> bytes:
-        if "<|" in piece:  # may hold a special token
-            words = [piece]
-        elif piece.isascii():
-            words = WORDS.findall(piece.lower())
-        elif "'" not in piece and unicodedata.is_normalized("NFC", piece):
-            words = WORDS.findall(piece)
-        else:
-            words = [piece]
-        return b"".join(map(self._words.__getitem__, words))
+        if "<|" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        text = text.lower()
+        rule = WORDS if BEYOND_LATIN.search(text) else LATIN_WORDS
+        return b"".join(map(self._words.__getitem__, rule.findall(text)))
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # already normal: only the merges are left to do
-            ids = [token.id for token in self._tokenizer.model.tokenize(word.lower())]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(self.BYTES)
+        return _packed([token.id for token in self._merge(word)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -1,11 +1,12 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from marquee.llm.packing import Example, Limits, pack_documents, pack_examples, sequences
-from marquee.llm.tokens import TOKENIZER_FILE, RecentValues
+from marquee.llm.tokens import TOKENIZER_FILE, RecentValues, WordEncoder
 
 
 def ids_of(values):
@@ -66,3 +67,15 @@ def test_recent_values_stay_bounded():
     values = RecentValues(lambda key: made.append(key) or key.encode(), size=10)
     assert [values[str(i % 15)] for i in range(60)] == [str(i % 15).encode() for i in range(60)]
     assert len(values) <= 10
+
+
+def test_word_by_word_ids_match_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    whole, fast = Tokenizer.from_file(path), WordEncoder(path)
+    latin = [chr(i) for i in range(0x250)] + [chr(i) for i in range(0x2000, 0x2060)]
+    odd = ["'s", "'LL", "<|endoftext|>", "l'\u00e9t\u00e9", "e\u0301", "\u03a3", "\u03c3", "\u4e2d", "\u0967", "\ufeff", "\U0001f44d"]
+    rng = random.Random(1)
+    texts = ["", *latin] + ["".join(rng.choices(latin + odd * 20, k=8)) for _ in range(5000)]
+    for text in texts:
+        expected = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == expected, ascii(text)
