@@ -60,6 +60,14 @@ def _with_blocks(df: DataFrame, id_col: str, group_cols: Sequence[str], block_ro
 
 
 # ---------------------------------------------------------------- cosine pairs
+def _best(scores: np.ndarray, keep: np.ndarray, k: int | None, axis: int) -> np.ndarray:
+    """``keep`` without scores that rounding cannot lift into the ``k`` best along ``axis``."""
+    if k is None or scores.shape[axis] <= k:
+        return keep
+    kth = np.take(-np.partition(-np.where(keep, scores, -np.inf), k - 1, axis=axis), [k - 1], axis=axis)
+    return keep & (scores >= kth - _ROUNDING_SLACK)
+
+
 def cosine_pairs(
     vectors: DataFrame,
     threshold: float,
@@ -68,6 +76,7 @@ def cosine_pairs(
     group_cols: Sequence[str] = (),
     block_rows: int = DEFAULT_BLOCK_ROWS,
     chunk_rows: int = _CHUNK_ROWS,
+    k: int | None = None,
 ) -> DataFrame:
     """All ordered pairs (movieId, mid, cosine) of different ids whose cosine
     is strictly above ``threshold``, within each group of ``group_cols``.
@@ -76,6 +85,10 @@ def cosine_pairs(
     block grid) and both directions are emitted. A zero vector has no
     cosine and forms no pair. The dot product is divided by the product of
     the two lengths, with no prior normalisation.
+
+    With ``k``, each product passes on only the pairs that can be among the
+    ``k`` best of their first movie, so the output grows with the number of
+    movies even when all of them are similar. The caller does the final ranking.
     """
     ship_package(vectors.sparkSession)
     base = vectors.select(*group_cols, F.col(id_col).alias("id"), F.col(features_col).cast("array<double>").alias("features"))
@@ -114,15 +127,16 @@ def cosine_pairs(
                 keep &= ida[lo:hi, None] < idb[None, :]
             else:
                 keep &= ida[lo:hi, None] != idb[None, :]
-            i, j = np.nonzero(keep)
+            i, j = np.nonzero(_best(cos, keep, k, axis=1))
             out_a.append(ida[lo:hi][i])
             out_b.append(idb[j])
             out_s.append(cos[i, j])
-        a_ids, b_ids, sims = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
+            i, j = np.nonzero(_best(cos, keep, k, axis=0))
+            out_a.append(idb[j])
+            out_b.append(ida[lo:hi][i])
+            out_s.append(cos[i, j])
         return pd.DataFrame({
-            "movieId": np.concatenate([a_ids, b_ids]),
-            "mid": np.concatenate([b_ids, a_ids]),
-            "cosine": np.concatenate([sims, sims]),
+            "movieId": np.concatenate(out_a), "mid": np.concatenate(out_b), "cosine": np.concatenate(out_s),
         })
 
     return left.groupBy(*keys).cogroup(right.groupBy(*right_keys)).applyInPandas(block_pairs, schema)

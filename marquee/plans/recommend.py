@@ -145,7 +145,7 @@ FROM pairs WHERE cosine > 0.6 GROUP BY movieId
 
 def similar_items_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, its 10 most similar movies above cosine 0.6."""
-    return sim.similar_items(item_similarity_pairs(spark, data_dir), k=TOP_K)
+    return sim.most_similar_items(_t(spark, data_dir, "movie_factors"), TOP_K)
 
 
 SIMILAR_ITEMS_TOP10_SQL = _PAIRS_SQL + """,
@@ -259,10 +259,10 @@ def offline_user_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return cf.user_recommendations(users, movies, _t(spark, data_dir, "movie_catalog"), TOP_K)
 
 
-def offline_movie_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncapped similar-movie lists from a model trained on all ratings."""
+def offline_similar_movies_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's 10 most similar movies from a model trained on all ratings."""
     _, movies = cf.factor_tables(cf.train_als(_t(spark, data_dir, "movie_ratings")))
-    return sim.similar_items(sim.item_similarity_pairs(movies))
+    return sim.most_similar_items(movies, TOP_K)
 
 
 def run_offline(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, store: TableStore) -> DataFrame:
@@ -273,7 +273,7 @@ def run_offline(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, sto
     store.replace("movie_factors", movies)
     users, movies = store.read("user_factors"), store.read("movie_factors")
     store.replace("user_recommendations", cf.user_recommendations(users, movies, catalog, TOP_K))
-    store.replace("movie_similarities", sim.similar_items(sim.item_similarity_pairs(movies)))
+    store.replace("movie_similarities", sim.most_similar_items(movies, TOP_K))
     return _table_counts(
         store, {"user_recommendations": "user_recommendations", "movie_similarities": "movie_similarities"},
         "table_name",

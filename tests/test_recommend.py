@@ -215,17 +215,31 @@ def test_frequent_items_skewed_partitions(spark):
     assert blocked.DEFAULT_BLOCK_ROWS > 0
 
 
-def test_trained_similarities_are_symmetric_and_bounded(spark, small_dir):
-    lists = q.offline_movie_similarities(spark, small_dir).collect()
+def test_trained_similarities_agree_and_are_bounded(spark, small_dir):
+    lists = q.offline_similar_movies_top10(spark, small_dir).collect()
     rated = {r.mid for r in read_table(spark, small_dir, "movie_ratings").where("score IS NOT NULL")
              .select("mid").distinct().collect()}
     edges = {(r.movieId, e.mid): e.score for r in lists for e in r.recommendations}
     assert edges and all(0.6 < s <= 1.0 for s in edges.values())
-    assert all(edges.get((b, a)) == s for (a, b), s in edges.items())
+    assert all(edges.get((b, a), s) == s for (a, b), s in edges.items())
     assert {a for a, _ in edges} <= rated
     for r in lists:
         keys = [(-e.score, e.mid) for e in r.recommendations]
-        assert keys == sorted(keys)
+        assert keys == sorted(keys) and len(keys) <= 10
+
+
+def test_most_similar_when_all_vectors_are_similar(spark):
+    # Made-up factors: every pair passes the threshold, and some vectors repeat.
+    rng = np.random.default_rng(5)
+    X = 5 + rng.normal(size=(300, 6))
+    X[250:] = X[:50]
+    factors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(X)], "id long, features array<double>")
+    pairs = sim.item_similarity_pairs(factors, block_rows=64, k=3)
+    assert pairs.count() < 300 * 3 * 12 < 300 * 299
+    unit = X / np.linalg.norm(X, axis=1, keepdims=True)
+    cosine = np.round(unit @ unit.T, 6)
+    got = {r.movieId: [e.mid for e in r.recommendations] for r in sim.most_similar_items(factors, 3, block_rows=64).collect()}
+    assert got == {a: sorted((b for b in range(300) if b != a), key=lambda b: (-cosine[a, b], b))[:3] for a in range(300)}
 
 
 def test_hot_lsh_bucket_is_split_into_blocks(spark):
