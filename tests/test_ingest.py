@@ -172,3 +172,23 @@ def test_lines_round_trip(spark, ratings, tags, movies):
     assert sorted(tuple(r) for r in landing.load_tags(df).collect()) == sorted(tags)
     assert sorted(tuple(r) for r in landing.load_movies(df).collect()) == sorted(movies)
     assert landing.quarantine(df).count() == 0
+
+
+def test_text_files_are_read_with_line_numbers(spark, tmp_path):
+    # Made-up landed files; the long one is read in many pieces.
+    ratings = [f"{i},{i % 9},4.0,{1500000000 + i}" + "\r" * (i % 2) for i in range(1, 5001)]
+    movies = ["1^ Caf\u00e9 ^^^^^^^^", "", "bad line"]
+    (tmp_path / "ratings.csv").write_bytes("\n".join(ratings).encode())
+    (tmp_path / "movies.csv").write_bytes(("\n".join(movies) + "\n").encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = landing.read_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+    assert got == [("movies.csv", n, x) for n, x in enumerate(movies, 1)] + [
+        ("ratings.csv", n, x) for n, x in enumerate(ratings, 1)
+    ]
+    assert landing.load_ratings(lines).count() == 5000
+    assert [r.name for r in landing.load_movies(lines).collect()] == ["Caf\u00e9"]
