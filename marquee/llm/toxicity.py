@@ -1,18 +1,21 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and examples are TF-IDF vectors over the terms that mark the label;
-every other word would only add noise to the similarity. The examples lie in an
-inverted index cut into blocks. Each block knows the largest weight of every
-term, which bounds the similarity of all its examples, so the search skips
-blocks that cannot hold a neighbour and is still exact. The neighbours vote,
-weighted by similarity, together with the base rate of documents without any
-marked term. The votes and the neighbours that cast them are the evidence.
+Documents and examples are TF-IDF vectors over all their words. Terms that mark
+the label weigh more than other words, so that texts are alike mainly if they
+share such terms, and a copy of an example is found even if it holds none. The
+examples lie in an inverted index. A document's most common words, which most
+examples hold, cannot make a neighbour on their own: they are left out when
+candidates are sought and counted when these are compared, so the search is exact.
+The neighbours vote together with the base rate of documents without any marked
+term. A vote grows with the similarity, and that of a copy outweighs all others.
+The neighbours that cast them are the evidence.
 
 Labels are learned from at most ``Settings.examples`` distinct texts of each
-label, drawn by hash. Document frequencies come from all documents.
+label, drawn by hash. Document frequencies come from all documents; a word that no
+example holds counts as one that is in no document.
 
-Defined results for odd rows: a null or empty text, or one without marked terms,
-gets the base rate; examples with a null label or text are ignored; copies of an
+Defined results for odd rows: a null or empty text, or one that resembles no
+example, gets the base rate; examples with a null label or text are ignored; copies of an
 example count once; repeated rows get the same score; without examples of both
 labels every score is the base rate (0 if there are no labels); an empty table
 gives an empty result; other columns are ignored.
@@ -37,8 +40,7 @@ from marquee.llm.common import fresh, stored
 from marquee.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-BLOCK = 64
-GROUP = 8  # blocks that are compared at a time
+COPY = 1e-3  # a copy's vote is one over this
 
 
 @dataclass(frozen=True)
@@ -47,65 +49,128 @@ class Settings:
     terms: int = 1000  # most terms that can mark the label
     association: float = 20.0  # least chi-square of a marked term
     support: int = 5  # least texts of label 1 that hold it
+    emphasis: float = 10.0  # weight of a marked term against that of another word
     neighbours: int = 15
-    base_votes: float = 0.5  # similarity that the base rate counts for
+    similarity: float = 0.3  # least cosine of a neighbour
+    base_votes: float = 0.5  # votes that the base rate counts for
     threshold: float = 0.3
 
 
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several ranges, one after the other."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class Index:
-    """Labelled examples by term, in blocks with the largest weight of each term."""
+    """Labelled examples as vectors, and the same weights by term."""
 
     terms: dict[str, int]
     idf: np.ndarray
+    unknown: float  # idf of a word that is not in ``terms``
     keys: list
     labels: np.ndarray
     weights: np.ndarray  # votes of an example of each label
     base: float
-    postings: np.ndarray  # block x term x place: the weight of a term in each example of a block
-    block_max: np.ndarray  # term x block
-
-    def vector(self, terms: list[int], counts: list[int]) -> np.ndarray:
+    begins: np.ndarray  # where each example's terms begin in ``held`` and ``values``
+    held: np.ndarray
+    values: np.ndarray
+    posted: np.ndarray  # where each term's examples begin in ``places`` and ``shares``
+    places: np.ndarray
+    shares: np.ndarray
+    scratch: np.ndarray  # a zero for each term
+
+    def vector(self, terms: list[int], counts: list[int], others: float = 0.0) -> np.ndarray:
+        """Weights of ``terms`` in a text; ``others`` is the sum of squares for its unknown words."""
         values = (1 + np.log(np.array(counts, float))) * self.idf[terms]
-        return values / np.sqrt((values**2).sum())
-
-    def nearest(self, terms: list[int], values: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine, exactly; equal ones by their place."""
-        bounds = values @ self.block_max[terms]
-        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > 0)]
-        cosines, places = np.zeros(0), np.zeros(0, np.int64)
-        for start in range(0, len(order), GROUP):
-            group = order[start : start + GROUP, None]
-            if len(cosines) == k and bounds[order[start]] < cosines[-1] - 1e-9:
-                break
-            cosines = np.concatenate([cosines, (values @ self.postings[group, terms]).ravel()])
-            places = np.concatenate([places, (group * BLOCK + np.arange(BLOCK)).ravel()])
-            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-            kept = np.flatnonzero((cosines > 0) & (cosines >= least))
-            kept = kept[np.lexsort((places[kept], -cosines[kept]))][:k]
-            cosines, places = cosines[kept], places[kept]
-        return list(zip(cosines.tolist(), places.tolist()))
-
-
-def _term_counts(docs: DataFrame, keys: list[str], text_col: str, terms: list[str]) -> DataFrame:
-    """``keys``, ``terms`` and ``counts``: which of ``terms`` each text holds, and how often."""
+        return values / np.sqrt((values**2).sum() + others * self.unknown**2)
+
+    def nearest(self, terms: list[int], values: np.ndarray, k: int, least: float = 0.0) -> list[tuple[float, int]]:
+        """The ``k`` examples of largest cosine, ``least`` or more, exactly; equal ones by their place."""
+        terms = np.array(terms, np.int64)
+        sizes = self.posted[terms + 1] - self.posted[terms]
+        # Words whose weights have a norm of least / 2 add no more than that to any cosine.
+        order = np.argsort(-sizes, kind="stable")
+        rare = order[np.count_nonzero(np.cumsum(values[order] ** 2) <= (least / 2) ** 2) :]
+        at = _ranges(self.posted[terms[rare]], sizes[rare])
+        reached = np.bincount(self.places[at], self.shares[at] * np.repeat(values[rare], sizes[rare]), len(self.keys))
+        near = np.flatnonzero((reached > 0) & (reached >= least / 2 - 1e-5))
+        if not len(near):
+            return []
+        self.scratch[terms] = values
+        sizes = self.begins[near + 1] - self.begins[near]
+        at = _ranges(self.begins[near], sizes)
+        cosines = np.add.reduceat(self.scratch[self.held[at]] * self.values[at], np.cumsum(sizes) - sizes)
+        self.scratch[terms] = 0
+        kept = np.flatnonzero(cosines >= least)
+        kept = kept[np.lexsort((near[kept], -cosines[kept]))][:k]
+        return list(zip(cosines[kept].tolist(), near[kept].tolist()))
+
+
+def _words(text: str | None) -> Counter:
+    return Counter(WORD.findall((text or "").lower()))
+
+
+def _example_words(examples: DataFrame) -> tuple[list[dict], list[str]]:
+    """``example, label, terms, counts`` of every example, and the words that ``terms`` number."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_words(text.as_py()) for text in batch.column(2)]
+            words = pa.array([list(words) for words in found], pa.list_(pa.string()))
+            counts = pa.array([list(words.values()) for words in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], words, counts], names=["example", "label", "words", "counts"])
+
+    schema = T.StructType([examples.schema["example"], examples.schema["label"], *T.StructType.fromDDL(
+        "words array<string>, counts array<int>")])
+    table = examples.select("example", "label", "text").mapInArrow(run, schema).toArrow()
+    numbers: dict[str, int] = {}
+    rows = []
+    for batch in table.to_batches(max_chunksize=100):
+        for row in batch.to_pylist():
+            terms = np.array([numbers.setdefault(word, len(numbers)) for word in row["words"]], np.int64)
+            rows.append({"example": row["example"], "label": row["label"], "terms": terms, "counts": np.array(row["counts"])})
+    return rows, list(numbers)
+
+
+def _term_counts(docs: DataFrame, id_col: str, text_col: str, terms: list[str]) -> DataFrame:
+    """``id_col, terms, counts, others``: which of ``terms`` each text holds and how
+    often, and the sum of squares of the dampened counts of all its other words."""
     places = {term: i for i, term in enumerate(terms)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, counts = [], []
-            for text in batch.column(len(keys)):
-                found = Counter(filter(places.__contains__, WORD.findall((text.as_py() or "").lower())))
-                held.append([places[term] for term in found])
-                counts.append(list(found.values()))
+            held, counts, others = [], [], []
+            for text in batch.column(1):
+                words = _words(text.as_py())
+                at = np.array([places.get(word, -1) for word in words], np.int32)
+                n = np.array(list(words.values()), np.int32)
+                held.append(at[at >= 0]), counts.append(n[at >= 0])
+                others.append(float(((1 + np.log(n[at < 0])) ** 2).sum()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(keys)], pa.array(held, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))],
-                names=[*keys, "terms", "counts"],
+                [batch.column(0), pa.array(held, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())),
+                 pa.array(others, pa.float64())],
+                names=[id_col, "terms", "counts", "others"],
             )
 
-    schema = T.StructType([T.StructField(key, docs.schema[key].dataType) for key in keys]
-                          + [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("terms", "counts")])
-    return docs.select(*keys, text_col).mapInArrow(run, schema)
+    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL("terms array<int>, counts array<int>, others double")])
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
+def _document_frequencies(counted: DataFrame, n: int) -> np.ndarray:
+    """In how many texts each of ``n`` terms occurs."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=n)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["term", "n"])
+
+    found = counted.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n, np.int64)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def _examples(texts: DataFrame, labels: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, int]]:
@@ -149,24 +214,26 @@ def _marked_terms(texts: DataFrame, settings: Settings) -> list[str]:
     ]
 
 
-def _index(rows: list, terms: list[str], idf: np.ndarray, sizes: dict[int, int]) -> Index:
-    """Builds the index; similar examples share blocks, which keeps the bounds tight."""
-    labels = np.array([row["label"] for row in rows])
+def _index(
+    rows: list, terms: list[str], idf: np.ndarray, sizes: dict[int, int], marked: np.ndarray | None = None, unknown: float = 0.0
+) -> Index:
+    """Builds the index. ``marked`` tells which terms mark the label; all do if it is not given."""
+    labels = np.array([row["label"] for row in rows], int)
     weights = np.array([sizes.get(label, 0) / max(1, (labels == label).sum()) for label in (0, 1)])
     weights = weights / max(weights.max(), 1e-9)
-    empty = np.array([not row["terms"] for row in rows], bool)
-    base = float((weights[labels] * labels)[empty].sum() / max(weights[labels][empty].sum(), 1e-9)) if len(rows) else 0.0
-    index = Index({t: i for i, t in enumerate(terms)}, idf, [], np.zeros(0), weights, base, np.zeros(0), np.zeros(0))
-    held = [row for row in rows if row["terms"]]
-    vectors = [index.vector(row["terms"], row["counts"]) for row in held]
-    order = sorted(range(len(held)), key=lambda i: (held[i]["terms"][int(np.argmax(vectors[i]))], str(held[i]["example"])))
-    blocks = -(-len(held) // BLOCK)
-    index.postings = np.zeros((blocks, len(terms), BLOCK))
-    for place, i in enumerate(order):
-        index.postings[place // BLOCK, held[i]["terms"], place % BLOCK] = vectors[i]
-    index.block_max = index.postings.max(axis=2).T
-    index.keys = [held[i]["example"] for i in order]
-    index.labels = np.array([held[i]["label"] for i in order], int)
+    marked = np.ones(len(terms), bool) if marked is None else marked
+    plain = np.array([not marked[row["terms"]].any() if len(row["terms"]) else True for row in rows], bool)
+    base = float((weights[labels] * labels)[plain].sum() / max(weights[labels][plain].sum(), 1e-9))
+    index = Index({t: i for i, t in enumerate(terms)}, idf, unknown, [row["example"] for row in rows], labels, weights, base,
+                  *[np.zeros(0, np.int64)] * 6, np.zeros(len(terms)))
+    lengths = np.array([len(row["terms"]) for row in rows], np.int64)
+    index.begins = np.append(0, np.cumsum(lengths))
+    index.held = np.concatenate([np.zeros(0, np.int64), *(row["terms"] for row in rows)]).astype(np.int64)
+    index.values = np.concatenate([np.zeros(0), *(index.vector(row["terms"], row["counts"]) for row in rows if len(row["terms"]))])
+    order = np.argsort(index.held, kind="stable")
+    index.posted = np.searchsorted(index.held[order], np.arange(len(terms) + 1))
+    index.places = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)[order]
+    index.shares = index.values[order].astype(np.float32)
     return index
 
 
@@ -186,19 +253,23 @@ def score_toxicity(
     """
     ship_package(docs.sparkSession)
     examples, sizes = _examples(texts, labels, settings)
-    terms = _marked_terms(examples, settings)
-    rows = _term_counts(examples, ["example", "label"], "text", terms).collect()
-    counted = stored(_term_counts(docs, [id_col], text_col, terms), "terms")
-    total = counted.count()
-    df = np.zeros(len(terms))
-    for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        df[row["term"]] = row["count"]
-    index = _index(rows, terms, np.log((1 + total) / (1 + df)) + 1e-6, sizes)
+    rows, terms = _example_words(examples)
+    rows.sort(key=lambda row: str(row["example"]))
+    marking = set(_marked_terms(examples, settings))
+    marked = np.array([term in marking for term in terms], bool)
+    counted = stored(_term_counts(docs, id_col, text_col, terms), "terms")
+    df, total = _document_frequencies(counted, len(terms)), counted.count()
+    idf = (np.log((1 + total) / (1 + df)) + 1e-6) * np.where(marked, settings.emphasis, 1.0)
+    index = _index(rows, terms, idf, sizes, marked, float(np.log(1 + total)) + 1e-6)
     example_type = examples.schema["example"].dataType
 
-    def judged(held: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[dict]]:
-        near = index.nearest(list(held), index.vector(list(held), list(counts)), settings.neighbours) if held else []
-        votes = [cosine * index.weights[index.labels[i]] for cosine, i in near]
+    def judged(held: bytes, counts: bytes, others: float) -> tuple[float, list[dict]]:
+        near = []
+        if held:
+            terms = np.frombuffer(held, np.int32)
+            values = index.vector(terms, np.frombuffer(counts, np.int32), others)
+            near = index.nearest(terms, values, settings.neighbours, settings.similarity)
+        votes = [cosine / (max(0.0, 1 - cosine) + COPY) * index.weights[index.labels[i]] for cosine, i in near]
         ones = sum(vote for vote, (_, i) in zip(votes, near) if index.labels[i] == 1)
         base = settings.base_votes
         return min(1.0, float((ones + base * index.base) / (sum(votes) + base))), [
@@ -206,10 +277,10 @@ def score_toxicity(
         ]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(maxsize=10_000)(judged)  # copies and short texts often hold the same terms
+        known = lru_cache(maxsize=1000)(judged)  # for copies
         for batch in batches:
-            found = [known(tuple(held), tuple(counts))
-                     for held, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            found = [known(held.values.to_numpy().tobytes(), counts.values.to_numpy().tobytes(), others.as_py())
+                     for held, counts, others in zip(*batch.columns[1:])]
             scores, evidence = [score for score, _ in found], [near for _, near in found]
             yield pa.RecordBatch.from_pydict({
                 id_col: batch.column(0), "score": pa.array(scores, pa.float64()),

@@ -71,6 +71,19 @@ def test_toxicity_of_odd_rows(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs.limit(0), texts, labels).count() == 0
 
 
+def test_copy_of_a_toxic_example_without_marked_terms(spark, docs_of):
+    """Made-up texts: one toxic example shares no word with the others of its label."""
+    rows = [(i, f"some moron {'abcdefghij'[i % 10]}{'klmnop'[i // 10]}" if i % 3 == 0 else f"plain words {'abcdefghij'[i % 10]}{'klmnop'[i // 10]}",
+             int(i % 3 == 0)) for i in range(60)]
+    rows.append((70, "quite different insults with plain words", 1))
+    examples = spark.createDataFrame(rows, "example long, text string, label int")
+    docs = docs_of([(1, rows[-1][1]), (2, rows[1][1]), (3, "plain words here")])
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(
+        docs, examples.select("example", "text"), examples.select("example", "label")).collect()}
+    assert {i: r["predicted"] for i, r in found.items()} == {1: 1, 2: 0, 3: 0}
+    assert found[1]["evidence"][0]["example"] == 70 and found[1]["evidence"][0]["similarity"] > 0.999
+
+
 def test_quality_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "doc_id long, label int")
     found = quality.score_quality(odd_docs, labels).collect()
