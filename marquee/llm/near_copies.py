@@ -78,7 +78,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """``doc, node, n_shingles, signature, buckets`` for every document."""
+    """``doc, text_key, node, n_shingles, signature, buckets`` for every document."""
     bands, rows = banding(percent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,17 +97,18 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                 nodes.append(set_id(shingles)), short.append(least.astype(np.uint8).tobytes())
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(short, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc", "node", "n_shingles", "signature", "buckets"],
+                names=["doc", "text_key", "node", "n_shingles", "signature", "buckets"],
             )
 
     schema = T.StructType([
-        T.StructField("doc", docs.schema[id_col].dataType), T.StructField("node", T.LongType()),
+        T.StructField("doc", docs.schema[id_col].dataType), T.StructField("text_key", T.LongType()),
+        T.StructField("node", T.LongType()),
         T.StructField("n_shingles", T.LongType()), T.StructField("signature", T.BinaryType()),
         T.StructField("buckets", T.ArrayType(T.LongType())),
     ])
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(run, schema)
 
 
 def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
@@ -204,10 +205,11 @@ def find_near_copies(
     """
     ship_package(docs.sparkSession)
     signed = stored(signatures(docs, id_col, text_col, width, percent), "signatures")
+    own = F.struct("doc", "text_key")
     sets = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"),
+        F.coalesce(F.min(F.when(F.col("doc").isNotNull(), own)), F.min(own)).alias("own"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("buckets").alias("buckets"),
-    )
+    ).select("node", "own.*", "n_shingles", "signature", "buckets")
 
     # Buckets with the same members are compared once.
     dealt = sets.select("node", F.explode("buckets").alias("bucket"))
@@ -223,13 +225,17 @@ def find_near_copies(
         _in_blocks(met, "bucket").select("pair", "node", "signature").groupBy("pair").applyInArrow(compare, LINKS)
     )
 
-    members = families.join(sets.select("node", "doc", "n_shingles"), "node")
+    members = families.join(sets.select("node", "doc", "text_key", "n_shingles"), "node")
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
+    # Rows without an id are told apart by their texts, each of which is needed once.
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = rows.where("id is not null").unionByName(rows.where("id is null").dropDuplicates(["key"]))
     texts = (
-        members.join(sizes, "component").select("node", "component", "blocks", "doc")
-        .join(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), "doc")
+        members.join(sizes, "component").select("node", "component", "blocks", "doc", "text_key")
+        .join(rows, F.col("doc").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+        .select("node", "component", "blocks", "text")
     )
     confirm = _confirmed_links(width, percent)
     groups = components(

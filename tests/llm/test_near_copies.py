@@ -63,6 +63,17 @@ def test_one_of_each_group_stays(docs_of):
     assert drop_near_copies(docs_of([])).count() == 0
 
 
+def test_rows_without_an_id_link_their_near_copies(docs_of):
+    words = [f"w{i}" for i in range(100)]
+    text = lambda changed: " ".join(f"v{i}" if i < changed else w for i, w in enumerate(words))
+    docs = docs_of([(None, text(0)), (None, text(6)), (7, text(12)), (9, "other words")])
+    found = find_near_copies(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [
+        (0, 7, False), (0, 7, False), (7, 7, True), (9, 9, True)
+    ]
+    assert sorted(r["doc_id"] for r in drop_near_copies(docs).collect()) == [7, 9]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (5, 5)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
