@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import benchmark_overlap, exact_copies, language, near_copies, packing, quality, repeated_spans, toxicity
+from marquee.llm import benchmark_overlap, exact_copies, language, near_copies, packing, quality, quality_rules, repeated_spans, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out), "text", "lang")
     predicted = language.predict_language(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs that the labelled documents of each language allow."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality_rules.judge_quality(_table(spark, data_dir, "documents"), labels)
