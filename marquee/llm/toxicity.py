@@ -2,23 +2,28 @@
 
 Documents and examples are TF-IDF vectors over all their words. Terms that mark
 the label weigh more than other words, so that texts are alike mainly if they
-share such terms, and a copy of an example is found even if it holds none. The
-examples lie in an inverted index. A document's most common words, which most
-examples hold, cannot make a neighbour on their own: they are left out when
-candidates are sought and counted when these are compared, so the search is exact.
+share such terms, and a copy of an example is found even if it holds none.
+
+The examples lie in an inverted index with block maxima: similar examples form
+blocks, and each term keeps its largest weight in every block that holds it. The
+sum of these maxima bounds the cosine of all examples in a block, so only blocks
+that can hold a neighbour are compared in full, the most promising first. The
+search is exact.
+
 The neighbours vote together with the base rate of documents without any marked
 term. A vote grows with the similarity, and that of a copy outweighs all others.
 The neighbours that cast them are the evidence.
 
-Labels are learned from at most ``Settings.examples`` distinct texts of each
-label, drawn by hash. Document frequencies come from all documents; a word that no
-example holds counts as one that is in no document.
+Labels are learned from distinct texts, drawn by hash: at most ``Settings.examples``
+texts and ``Settings.example_bytes`` bytes of each label, so the index has a
+bounded size and is broadcast. Document frequencies come from all documents; a word
+that no example holds counts as one that is in no document.
 
 Defined results for odd rows: a null or empty text, or one that resembles no
 example, gets the base rate; examples with a null label or text are ignored; copies of an
-example count once; repeated rows get the same score; without examples of both
-labels every score is the base rate (0 if there are no labels); an empty table
-gives an empty result; other columns are ignored.
+example count once, with the label that most of them have; repeated rows get the
+same score; without examples of both labels every score is the base rate (0 if there
+are no labels); an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,11 +32,12 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -41,11 +47,15 @@ from marquee.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 COPY = 1e-3  # a copy's vote is one over this
+BLOCK = 8  # examples in a block of the index
+SLACK = 1e-5  # for sums of rounded weights
+SPREAD = 8  # a term in more than one of so many blocks has a row for all blocks
 
 
 @dataclass(frozen=True)
 class Settings:
     examples: int = 4000  # most distinct texts of each label that are learned from
+    example_bytes: int = 32 << 20  # most bytes of these texts; one over a hundredth of it is left out
     terms: int = 1000  # most terms that can mark the label
     association: float = 20.0  # least chi-square of a marked term
     support: int = 5  # least texts of label 1 that hold it
@@ -61,84 +71,95 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+class Vocabulary:
+    """The words that examples hold, numbered; each Python worker makes the lookup table once."""
+
+    def __init__(self, words: pa.Array):
+        self.words = words
+
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.words.to_pylist())}
+
+
 @dataclass
 class Index:
-    """Labelled examples as vectors, and the same weights by term."""
+    """Labelled examples as vectors, in blocks, and each term's largest weight in every block."""
 
-    terms: dict[str, int]
     idf: np.ndarray
-    unknown: float  # idf of a word that is not in ``terms``
-    keys: list
+    unknown: float  # idf of a word that no example holds
+    places: np.ndarray  # the examples in the order of the index, as rows of the table given
     labels: np.ndarray
     weights: np.ndarray  # votes of an example of each label
     base: float
-    begins: np.ndarray  # where each example's terms begin in ``held`` and ``values``
-    held: np.ndarray
-    values: np.ndarray
-    posted: np.ndarray  # where each term's examples begin in ``places`` and ``shares``
-    places: np.ndarray
+    n_blocks: int
+    posted: np.ndarray  # where each term's cells begin; a cell stands for the term in one block
+    blocks: np.ndarray  # each cell's block and largest weight
+    maxima: np.ndarray
+    begins: np.ndarray  # where each cell's examples begin in ``holders`` and ``shares``
+    holders: np.ndarray
     shares: np.ndarray
-    scratch: np.ndarray  # a zero for each term
+    rows: np.ndarray  # for a term in many blocks, its row in ``peaks`` and ``cells``; -1 for others
+    peaks: np.ndarray  # its largest weight in every block
+    cells: np.ndarray  # and its cell there, or -1
 
-    def vector(self, terms: list[int], counts: list[int], others: float = 0.0) -> np.ndarray:
+    def vector(self, terms: np.ndarray, counts: np.ndarray, others: float = 0.0) -> np.ndarray:
         """Weights of ``terms`` in a text; ``others`` is the sum of squares for its unknown words."""
-        values = (1 + np.log(np.array(counts, float))) * self.idf[terms]
+        values = (1 + np.log(counts)) * self.idf[terms]
         return values / np.sqrt((values**2).sum() + others * self.unknown**2)
 
-    def nearest(self, terms: list[int], values: np.ndarray, k: int, least: float = 0.0) -> list[tuple[float, int]]:
+    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine, ``least`` or more, exactly; equal ones by their place."""
-        terms = np.array(terms, np.int64)
-        sizes = self.posted[terms + 1] - self.posted[terms]
-        # Words whose weights have a norm of least / 2 add no more than that to any cosine.
-        order = np.argsort(-sizes, kind="stable")
-        rare = order[np.count_nonzero(np.cumsum(values[order] ** 2) <= (least / 2) ** 2) :]
-        at = _ranges(self.posted[terms[rare]], sizes[rare])
-        reached = np.bincount(self.places[at], self.shares[at] * np.repeat(values[rare], sizes[rare]), len(self.keys))
-        near = np.flatnonzero((reached > 0) & (reached >= least / 2 - 1e-5))
-        if not len(near):
-            return []
-        self.scratch[terms] = values
-        sizes = self.begins[near + 1] - self.begins[near]
-        at = _ranges(self.begins[near], sizes)
-        cosines = np.add.reduceat(self.scratch[self.held[at]] * self.values[at], np.cumsum(sizes) - sizes)
-        self.scratch[terms] = 0
+        rows = self.rows[terms]
+        spread, weights = rows >= 0, values.astype(np.float32)
+        rows, heavy = rows[spread], weights[spread]
+        rest = terms[~spread]
+        sizes = self.posted[rest + 1] - self.posted[rest]
+        cells, light = _ranges(self.posted[rest], sizes), np.repeat(weights[~spread], sizes)
+        blocks = self.blocks[cells]
+        bounds = np.bincount(blocks, self.maxima[cells] * light, self.n_blocks) + heavy @ self.peaks[rows] + SLACK
+
+        wanted = bounds >= least
+        near = wanted[blocks]
+        inside = self.cells[np.ix_(rows, np.flatnonzero(wanted))]
+        held = inside >= 0
+        cells = np.append(cells[near], inside[held])
+        weights = np.append(light[near], np.repeat(heavy, held.sum(axis=1)))
+        sizes = self.begins[cells + 1] - self.begins[cells]
+        at = _ranges(self.begins[cells], sizes)
+        cosines = np.bincount(self.holders[at], self.shares[at] * np.repeat(weights, sizes), len(self.labels))
         kept = np.flatnonzero(cosines >= least)
-        kept = kept[np.lexsort((near[kept], -cosines[kept]))][:k]
-        return list(zip(cosines[kept].tolist(), near[kept].tolist()))
+        kept = kept[np.argsort(-cosines[kept], kind="stable")][:k]
+        return list(zip(cosines[kept].tolist(), kept.tolist()))
 
 
 def _words(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
-def _example_words(examples: DataFrame) -> tuple[list[dict], list[str]]:
-    """``example, label, terms, counts`` of every example, and the words that ``terms`` number."""
+def _example_words(examples: DataFrame) -> pa.Table:
+    """``example, label, words, counts`` of every example, in the order of their hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_words(text.as_py()) for text in batch.column(2)]
+            found = [_words(text.as_py()) for text in batch.column(3)]
             words = pa.array([list(words) for words in found], pa.list_(pa.string()))
             counts = pa.array([list(words.values()) for words in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], words, counts], names=["example", "label", "words", "counts"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], words, counts], names=["draw", "example", "label", "words", "counts"])
 
-    schema = T.StructType([examples.schema["example"], examples.schema["label"], *T.StructType.fromDDL(
+    schema = T.StructType([*(examples.schema[name] for name in ("draw", "example", "label")), *T.StructType.fromDDL(
         "words array<string>, counts array<int>")])
-    table = examples.select("example", "label", "text").mapInArrow(run, schema).toArrow()
-    numbers: dict[str, int] = {}
-    rows = []
-    for batch in table.to_batches(max_chunksize=100):
-        for row in batch.to_pylist():
-            terms = np.array([numbers.setdefault(word, len(numbers)) for word in row["words"]], np.int64)
-            rows.append({"example": row["example"], "label": row["label"], "terms": terms, "counts": np.array(row["counts"])})
-    return rows, list(numbers)
+    table = examples.select("draw", "example", "label", "text").mapInArrow(run, schema).toArrow()
+    return table.sort_by("draw").combine_chunks()
 
 
-def _term_counts(docs: DataFrame, id_col: str, text_col: str, terms: list[str]) -> DataFrame:
+def _term_counts(docs: DataFrame, id_col: str, text_col: str, terms: pa.Array) -> DataFrame:
     """``id_col, terms, counts, others``: which of ``terms`` each text holds and how
     often, and the sum of squares of the dampened counts of all its other words."""
-    places = {term: i for i, term in enumerate(terms)}
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(terms))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = shared.value.numbers
         for batch in batches:
             held, counts, others = [], [], []
             for text in batch.column(1):
@@ -174,67 +195,83 @@ def _document_frequencies(counted: DataFrame, n: int) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, int]]:
-    """``example, label, text`` of distinct texts, at most ``settings.examples`` of
-    each label, and how many of each there were.
+    """``draw, example, label, text`` of the distinct texts to learn from, and how many of each label there are.
 
     Texts meet their labels as hashes; only the drawn ones are read in full.
     """
     hashed = texts.where("text is not null").withColumn("draw", F.xxhash64(F.lower("text")))
     distinct = (
-        hashed.select("example", "draw").join(labels.where("label is not null"), "example")
-        .groupBy("draw").agg(F.min(F.struct("example", "label")).alias("one")).select("draw", "one.*")
+        hashed.select("example", "draw", F.octet_length("text").alias("size")).join(labels.where("label is not null"), "example")
+        .groupBy("draw").agg(F.min("example").alias("example"), (F.avg("label") >= 0.5).cast("int").alias("label"), F.max("size").alias("size"))
     )
     distinct = stored(distinct, "labelled")
-    sizes = {int(row["label"]): row["count"] for row in distinct.groupBy("label").count().collect()}
+    sizes = {row["label"]: row["count"] for row in distinct.groupBy("label").count().collect()}
     drawn = distinct.limit(0)
     for label in sizes:
-        part = distinct.where(F.col("label") == label).orderBy("draw", "example").limit(settings.examples)
-        drawn = drawn.unionByName(part)
-    # At most settings.examples ids of each label, so they may be broadcast.
+        short = distinct.where((F.col("label") == label) & (F.col("size") * 100 <= settings.example_bytes))
+        drawn = drawn.unionByName(short.orderBy("draw").limit(settings.examples))
+    # At most settings.examples rows of each label, so a window over them is small and their ids may be broadcast.
+    total = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
+    drawn = drawn.withColumn("total", total).where(F.col("total") <= settings.example_bytes).select("draw", "example", "label")
     chosen = hashed.join(F.broadcast(drawn), ["example", "draw"]).dropDuplicates(["draw"])
-    return stored(chosen.select("example", "label", "text"), "examples"), sizes
+    return stored(chosen.select("draw", "example", "label", "text"), "examples"), sizes
 
 
-def _marked_terms(texts: DataFrame, settings: Settings) -> list[str]:
-    """Terms that occur with label 1 far more often than chance allows, strongest first."""
-    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " "), " "))
-    totals = texts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("ones")).first()
-    n, ones = float(totals["n"]), float(totals["ones"])
+def _marked_terms(labels: np.ndarray, lengths: np.ndarray, held: np.ndarray, n_terms: int, settings: Settings) -> np.ndarray:
+    """Which terms occur with label 1 far more often than chance allows; the strongest if there are many."""
+    n, ones = float(len(labels)), float(labels.sum())
     if not 0 < ones < n:
-        return []
-    a, both = F.col("a"), F.col("both")
+        return np.zeros(n_terms, bool)
+    both = np.bincount(held, minlength=n_terms).astype(float)
+    a = np.bincount(held, np.repeat(labels, lengths), n_terms)
     apart = a * (n - ones) - (both - a) * ones  # positive where label 1 has more than its share
-    chi = n * apart * apart / (F.lit(ones * (n - ones)) * both * (F.lit(n + 1) - both))
-    return [
-        row["term"]
-        for row in texts.select("label", F.explode(words).alias("term")).where("term != ''")
-        .groupBy("term").agg(F.sum("label").cast("double").alias("a"), F.count(F.lit(1)).cast("double").alias("both"))
-        .where(F.col("a") >= settings.support).where(apart > 0).withColumn("chi", chi).where(F.col("chi") >= settings.association)
-        .orderBy(F.desc("chi"), "term").limit(settings.terms).collect()
-    ]
-
-
-def _index(
-    rows: list, terms: list[str], idf: np.ndarray, sizes: dict[int, int], marked: np.ndarray | None = None, unknown: float = 0.0
+    chi = np.where((a >= settings.support) & (apart > 0), n * apart**2 / (ones * (n - ones) * both * (n + 1 - both)), 0)
+    marked = np.zeros(n_terms, bool)
+    marked[np.argsort(-chi, kind="stable")[: settings.terms]] = True
+    return marked & (chi >= settings.association)
+
+
+def build_index(
+    labels: np.ndarray, lengths: np.ndarray, held: np.ndarray, counts: np.ndarray,
+    idf: np.ndarray, sizes: dict[int, int], marked: np.ndarray, unknown: float = 0.0,
 ) -> Index:
-    """Builds the index. ``marked`` tells which terms mark the label; all do if it is not given."""
-    labels = np.array([row["label"] for row in rows], int)
+    """The index of examples that hold ``lengths`` terms each, one after the other in ``held``."""
     weights = np.array([sizes.get(label, 0) / max(1, (labels == label).sum()) for label in (0, 1)])
     weights = weights / max(weights.max(), 1e-9)
-    marked = np.ones(len(terms), bool) if marked is None else marked
-    plain = np.array([not marked[row["terms"]].any() if len(row["terms"]) else True for row in rows], bool)
+    n, n_terms = len(labels), len(idf)
+    owner = np.repeat(np.arange(n), lengths)
+    plain = np.bincount(owner, marked[held], n) == 0
     base = float((weights[labels] * labels)[plain].sum() / max(weights[labels][plain].sum(), 1e-9))
-    index = Index({t: i for i, t in enumerate(terms)}, idf, unknown, [row["example"] for row in rows], labels, weights, base,
-                  *[np.zeros(0, np.int64)] * 6, np.zeros(len(terms)))
-    lengths = np.array([len(row["terms"]) for row in rows], np.int64)
-    index.begins = np.append(0, np.cumsum(lengths))
-    index.held = np.concatenate([np.zeros(0, np.int64), *(row["terms"] for row in rows)]).astype(np.int64)
-    index.values = np.concatenate([np.zeros(0), *(index.vector(row["terms"], row["counts"]) for row in rows if len(row["terms"]))])
-    order = np.argsort(index.held, kind="stable")
-    index.posted = np.searchsorted(index.held[order], np.arange(len(terms) + 1))
-    index.places = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)[order]
-    index.shares = index.values[order].astype(np.float32)
-    return index
+    values = (1 + np.log(counts)) * idf[held]
+    values /= np.sqrt(np.bincount(owner, values**2, n))[owner]
+    # Examples with the same strongest term lie together, if others hold that term too.
+    strength = values * (np.bincount(held, minlength=n_terms)[held] > BLOCK)
+    strongest = np.full(n, -1)
+    by_strength = np.lexsort((strength, owner))
+    last = np.cumsum(lengths)[lengths > 0] - 1
+    strongest[lengths > 0] = held[by_strength[last]]
+    places = np.argsort(strongest, kind="stable")[(lengths == 0).sum() :]  # texts without words are near to none
+    place = np.zeros(n, np.int64)
+    place[places] = np.arange(len(places))
+    n_blocks = max(1, -(-len(places) // BLOCK))
+    holders = place[owner]
+    order = np.lexsort((holders, held))
+    held, holders, values = held[order], holders[order], values[order]
+    key = held.astype(np.int64) * n_blocks + holders // BLOCK
+    begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    maxima = np.maximum.reduceat(values, begins) if len(begins) else np.zeros(0)
+    term, block = key[begins] // n_blocks, key[begins] % n_blocks
+    posted = np.searchsorted(term, np.arange(n_terms + 1))
+    spread = np.diff(posted) * SPREAD > n_blocks
+    rows = np.where(spread, np.cumsum(spread) - 1, -1)
+    peaks, cells = np.zeros((spread.sum(), n_blocks), np.float32), np.full((spread.sum(), n_blocks), -1, np.int32)
+    wide = np.flatnonzero(spread[term])
+    peaks[rows[term[wide]], block[wide]] = maxima[wide]
+    cells[rows[term[wide]], block[wide]] = wide
+    return Index(
+        idf, unknown, places, labels[places], weights, base, n_blocks, posted, block.astype(np.int32), maxima.astype(np.float32),
+        np.append(begins, len(key)), holders.astype(np.int32), values.astype(np.float32), rows.astype(np.int32), peaks, cells,
+    )
 
 
 def score_toxicity(
@@ -253,17 +290,25 @@ def score_toxicity(
     """
     ship_package(docs.sparkSession)
     examples, sizes = _examples(texts, labels, settings)
-    rows, terms = _example_words(examples)
-    rows.sort(key=lambda row: str(row["example"]))
-    marking = set(_marked_terms(examples, settings))
-    marked = np.array([term in marking for term in terms], bool)
+    known = _example_words(examples)
+    lengths = pc.list_value_length(known["words"]).to_numpy().astype(np.int64)
+    words = pc.list_flatten(known["words"]).combine_chunks().dictionary_encode()
+    if isinstance(words, pa.ChunkedArray):
+        words = words.combine_chunks()
+    terms, held = words.dictionary, words.indices.to_numpy(zero_copy_only=False)
+    counts = pc.list_flatten(known["counts"]).to_numpy()
+    marked = _marked_terms(known["label"].to_numpy(), lengths, held, len(terms), settings)
     counted = stored(_term_counts(docs, id_col, text_col, terms), "terms")
     df, total = _document_frequencies(counted, len(terms)), counted.count()
     idf = (np.log((1 + total) / (1 + df)) + 1e-6) * np.where(marked, settings.emphasis, 1.0)
-    index = _index(rows, terms, idf, sizes, marked, float(np.log(1 + total)) + 1e-6)
+    index = build_index(known["label"].to_numpy(), lengths, held, counts, idf, sizes, marked, float(np.log(1 + total)) + 1e-6)
+    keys = known["example"].take(pa.array(index.places)).to_pylist()
     example_type = examples.schema["example"].dataType
+    # Its size follows from settings.example_bytes.
+    shared = docs.sparkSession.sparkContext.broadcast((index, keys))
 
     def judged(held: bytes, counts: bytes, others: float) -> tuple[float, list[dict]]:
+        index, keys = shared.value
         near = []
         if held:
             terms = np.frombuffer(held, np.int32)
@@ -273,7 +318,7 @@ def score_toxicity(
         ones = sum(vote for vote, (_, i) in zip(votes, near) if index.labels[i] == 1)
         base = settings.base_votes
         return min(1.0, float((ones + base * index.base) / (sum(votes) + base))), [
-            {"example": index.keys[i], "similarity": cosine, "label": int(index.labels[i])} for cosine, i in near
+            {"example": keys[i], "similarity": cosine, "label": int(index.labels[i])} for cosine, i in near
         ]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

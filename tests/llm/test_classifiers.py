@@ -29,28 +29,30 @@ def test_language_of_held_out_documents(spark, mid_dir):
     assert (rows.lang == rows.lang_pred).mean() > 0.97
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("least", [toxicity.Settings.similarity, 0.8])
+def test_nearest_examples_are_exact(least):
     rng = np.random.default_rng(2)
-    terms = [f"t{i}" for i in range(40)]
-    rows = [
-        {"example": i, "label": int(rng.random() < 0.3), "terms": sorted(rng.choice(40, n, False).tolist()),
-         "counts": rng.integers(1, 5, n).tolist()}
-        for i in range(500) for n in [int(rng.integers(1, 6))]
-    ]
-    index = toxicity._index(rows, terms, rng.random(40) + 0.5, {0: 350, 1: 150})
-    places = {key: place for place, key in enumerate(index.keys)}
-    dense = np.zeros((len(rows), 40))
-    for row in rows:
-        dense[places[row["example"]], row["terms"]] = index.vector(row["terms"], row["counts"])
-    for _ in range(50):
-        held = rng.choice(40, 4, False).tolist()
-        values = index.vector(held, [1, 2, 1, 1])
-        query = np.zeros(40)
-        query[held] = values
-        cosine = dense @ query
-        best = sorted((-round(c, 9), i) for i, c in enumerate(cosine) if c > 0)[:15]
-        found = index.nearest(held, values, 15)
-        assert np.allclose([c for c, _ in found], [-c for c, _ in best])
+    n, n_terms = 500, 200
+    lengths = rng.integers(0, 12, n)
+    held = np.concatenate([rng.choice(n_terms, length, False) for length in lengths]).astype(np.int32)
+    labels, idf = rng.integers(0, 2, n), rng.random(n_terms) + 0.5
+    counts = rng.integers(1, 5, len(held))
+    index = toxicity.build_index(labels, lengths, held, counts, idf, {0: 350, 1: 150}, np.zeros(n_terms, bool))
+    dense = np.zeros((n, n_terms))
+    dense[np.repeat(np.arange(n), lengths), held] = (1 + np.log(counts)) * idf[held]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    assert (labels[index.places] == index.labels).all()
+    several = 0
+    for _ in range(200):
+        terms = rng.choice(n_terms, 6, False)
+        values = index.vector(terms, rng.integers(1, 5, 6))
+        cosines = dense[:, terms] @ values
+        best = np.sort(cosines[cosines >= least])[::-1][:15]
+        found = index.nearest(terms, values, 15, least)
+        assert np.allclose([cosine for cosine, _ in found], best, atol=1e-5)
+        assert np.allclose([cosines[index.places[i]] for _, i in found], best, atol=1e-5)
+        several += len(best) > 1
+    assert several or least > 0.3
 
 
 @pytest.fixture(scope="module")
