@@ -84,7 +84,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``docs`` without the rows that ``find_copies`` does not keep; columns unchanged."""
     same_id, same_text, repeat, digest, row = map(fresh, ("id", "text", "repeat", "digest", "row"))
     dropped = (
-        find_copies(docs, id_col, text_col).where(~F.col("kept"))
+        find_copies(docs, id_col, text_col, digest_all=True).where(~F.col("kept"))
         .groupBy(F.col(id_col).alias(same_id), F.col("text_sha256").alias(same_text))
         .agg(F.bool_or(F.col(id_col).eqNullSafe(F.col("keep_id"))).alias(repeat))
     )
