@@ -37,6 +37,7 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,45 +138,41 @@ def _words(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
-def _example_words(examples: DataFrame) -> pa.Table:
-    """``example, label, words, counts`` of every example, in the order of their hashes."""
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    """All words of the examples."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_words(text.as_py()) for text in batch.column(3)]
-            words = pa.array([list(words) for words in found], pa.list_(pa.string()))
-            counts = pa.array([list(words.values()) for words in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], words, counts], names=["draw", "example", "label", "words", "counts"])
+            words = set().union(*(_words(text.as_py()) for text in batch.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], names=["word"])
 
-    schema = T.StructType([*(examples.schema[name] for name in ("draw", "example", "label")), *T.StructType.fromDDL(
-        "words array<string>, counts array<int>")])
-    table = examples.select("draw", "example", "label", "text").mapInArrow(run, schema).toArrow()
-    return table.sort_by("draw").combine_chunks()
+    words = examples.select("text").mapInArrow(run, "word string").distinct().orderBy("word").toArrow()["word"]
+    return pa.concat_arrays([pa.array([], pa.string()), *(chunk.cast(pa.string()) for chunk in words.chunks)])
 
 
-def _term_counts(docs: DataFrame, id_col: str, text_col: str, terms: pa.Array) -> DataFrame:
-    """``id_col, terms, counts, others``: which of ``terms`` each text holds and how
+def _term_counts(docs: DataFrame, columns: list[str], text_col: str, vocabulary: Broadcast) -> DataFrame:
+    """``columns, terms, counts, others``: which words of the vocabulary each text holds and how
     often, and the sum of squares of the dampened counts of all its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(terms))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = shared.value.numbers
+        places = vocabulary.value.numbers
         for batch in batches:
             held, counts, others = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(len(columns)):
                 words = _words(text.as_py())
                 at = np.array([places.get(word, -1) for word in words], np.int32)
                 n = np.array(list(words.values()), np.int32)
                 held.append(at[at >= 0]), counts.append(n[at >= 0])
                 others.append(float(((1 + np.log(n[at < 0])) ** 2).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(held, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())),
+                [*batch.columns[: len(columns)], pa.array(held, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())),
                  pa.array(others, pa.float64())],
-                names=[id_col, "terms", "counts", "others"],
+                names=[*columns, "terms", "counts", "others"],
             )
 
-    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL("terms array<int>, counts array<int>, others double")])
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    schema = T.StructType([*(docs.schema[name] for name in columns), *T.StructType.fromDDL(
+        "terms array<int>, counts array<int>, others double")])
+    return docs.select(*columns, text_col).mapInArrow(run, schema)
 
 
 def _document_frequencies(counted: DataFrame, n: int) -> np.ndarray:
@@ -239,7 +236,7 @@ def build_index(
     weights = np.array([sizes.get(label, 0) / max(1, (labels == label).sum()) for label in (0, 1)])
     weights = weights / max(weights.max(), 1e-9)
     n, n_terms = len(labels), len(idf)
-    owner = np.repeat(np.arange(n), lengths)
+    owner = np.repeat(np.arange(n, dtype=np.int32), lengths)
     plain = np.bincount(owner, marked[held], n) == 0
     base = float((weights[labels] * labels)[plain].sum() / max(weights[labels][plain].sum(), 1e-9))
     values = (1 + np.log(counts)) * idf[held]
@@ -247,11 +244,11 @@ def build_index(
     # Examples with the same strongest term lie together, if others hold that term too.
     strength = values * (np.bincount(held, minlength=n_terms)[held] > BLOCK)
     strongest = np.full(n, -1)
-    by_strength = np.lexsort((strength, owner))
-    last = np.cumsum(lengths)[lengths > 0] - 1
-    strongest[lengths > 0] = held[by_strength[last]]
+    if len(held):
+        top = np.repeat(np.maximum.reduceat(strength, (np.cumsum(lengths) - lengths)[lengths > 0]), lengths[lengths > 0])
+        strongest[owner[strength == top]] = held[strength == top]
     places = np.argsort(strongest, kind="stable")[(lengths == 0).sum() :]  # texts without words are near to none
-    place = np.zeros(n, np.int64)
+    place = np.zeros(n, np.int32)
     place[places] = np.arange(len(places))
     n_blocks = max(1, -(-len(places) // BLOCK))
     holders = place[owner]
@@ -290,22 +287,24 @@ def score_toxicity(
     """
     ship_package(docs.sparkSession)
     examples, sizes = _examples(texts, labels, settings)
-    known = _example_words(examples)
-    lengths = pc.list_value_length(known["words"]).to_numpy().astype(np.int64)
-    words = pc.list_flatten(known["words"]).combine_chunks().dictionary_encode()
-    if isinstance(words, pa.ChunkedArray):
-        words = words.combine_chunks()
-    terms, held = words.dictionary, words.indices.to_numpy(zero_copy_only=False)
-    counts = pc.list_flatten(known["counts"]).to_numpy()
-    marked = _marked_terms(known["label"].to_numpy(), lengths, held, len(terms), settings)
-    counted = stored(_term_counts(docs, id_col, text_col, terms), "terms")
+    spark = docs.sparkSession
+    terms = _vocabulary(examples)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(terms))
+    known = _term_counts(examples, ["draw", "example", "label"], "text", vocabulary).drop("others").toArrow().sort_by("draw")
+    labels = known["label"].to_numpy()
+    lengths = pc.list_value_length(known["terms"]).to_numpy().astype(np.int64)
+    held, counts = pc.list_flatten(known["terms"]).to_numpy(), pc.list_flatten(known["counts"]).to_numpy()
+    keys = known["example"]
+    del known
+    marked = _marked_terms(labels, lengths, held, len(terms), settings)
+    counted = stored(_term_counts(docs, [id_col], text_col, vocabulary), "terms")
     df, total = _document_frequencies(counted, len(terms)), counted.count()
     idf = (np.log((1 + total) / (1 + df)) + 1e-6) * np.where(marked, settings.emphasis, 1.0)
-    index = build_index(known["label"].to_numpy(), lengths, held, counts, idf, sizes, marked, float(np.log(1 + total)) + 1e-6)
-    keys = known["example"].take(pa.array(index.places)).to_pylist()
+    index = build_index(labels, lengths, held, counts, idf, sizes, marked, float(np.log(1 + total)) + 1e-6)
+    keys = keys.take(pa.array(index.places)).to_pylist()
     example_type = examples.schema["example"].dataType
     # Its size follows from settings.example_bytes.
-    shared = docs.sparkSession.sparkContext.broadcast((index, keys))
+    shared = spark.sparkContext.broadcast((index, keys))
 
     def judged(held: bytes, counts: bytes, others: float) -> tuple[float, list[dict]]:
         index, keys = shared.value
