@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -120,13 +120,28 @@ class TableStore:
             df = bind_schema(df, schema)
         return df
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **extra) -> str:
-        """Write ``df`` as the table's whole new contents and publish it last."""
+    def replace(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+        index: Callable[[DataFrame], DataFrame] | None = None, **extra,
+    ) -> str:
+        """Write ``df`` as the table's whole new contents and publish it last.
+
+        ``index`` makes a table about the written files, which becomes visible in
+        the same step; ``read_index`` reads it.
+        """
         version = self._next_version(name)
         path = self._write_df(df, name, version, partition_by)
+        if index is not None:
+            extra["index"] = f"{self.root}/{name}/_index/{version}"
+            written = self.spark.read.format(self.fmt).options(**self.options).load(path)
+            index(written).write.mode("errorifexists").parquet(extra["index"])
         self._commit(name, version, {"parts": [path], "levels": [0], "ledgers": [], **extra})
         return path
 
+    def read_index(self, commit: dict) -> DataFrame:
+        """The index published by ``commit``, as ``latest_commit`` returns it."""
+        return self.spark.read.parquet(commit["index"])
+
     def create(self, name: str, schema: T.StructType) -> None:
         """Publish an empty table with ``schema`` unless the table exists."""
         if self.latest_commit(name) is None:
@@ -138,7 +153,7 @@ class TableStore:
         info = self.latest_commit(name)
         return info is not None and info.get("batch", -1) >= batch_id
 
-    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
+    def append_batch(self, name: str, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
         """Append one micro-batch's rows, once per ``batch_id``.
 
         A batch replayed after a failure finds its id already committed and
@@ -151,7 +166,7 @@ class TableStore:
         if info.get("batch", -1) >= batch_id:
             return False
         version = self._next_version(name)
-        path = self._write_df(df, name, version)
+        path = self._write_df(df, name, version, partition_by)
         levels = info.get("levels", [0] * len(info["parts"])) + [0]
         self._commit(name, version, {**info, "parts": info["parts"] + [path], "levels": levels, "batch": batch_id})
         return True

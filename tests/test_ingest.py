@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -174,21 +177,60 @@ def test_lines_round_trip(spark, ratings, tags, movies):
     assert landing.quarantine(df).count() == 0
 
 
-def test_text_files_are_read_with_line_numbers(spark, tmp_path):
-    # Made-up landed files; the long one is read in many pieces.
-    ratings = [f"{i},{i % 9},4.0,{1500000000 + i}" + "\r" * (i % 2) for i in range(1, 5001)]
-    movies = ["1^ Caf\u00e9 ^^^^^^^^", "", "bad line"]
-    (tmp_path / "ratings.csv").write_bytes("\n".join(ratings).encode())
-    (tmp_path / "movies.csv").write_bytes(("\n".join(movies) + "\n").encode())
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    try:
-        lines = landing.read_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
-    assert got == [("movies.csv", n, x) for n, x in enumerate(movies, 1)] + [
-        ("ratings.csv", n, x) for n, x in enumerate(ratings, 1)
-    ]
-    assert landing.load_ratings(lines).count() == 5000
-    assert [r.name for r in landing.load_movies(lines).collect()] == ["Caf\u00e9"]
+@pytest.fixture
+def small_pieces(spark):
+    """Lets Spark cut text files into pieces of 97 bytes."""
+    settings = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_lines_of_text_files_are_numbered_whatever_ends_them(spark, tmp_path, small_pieces, seed):
+    # Made-up files in which pieces begin inside lines, at endings and between the two halves of one.
+    rng = random.Random(seed)
+    texts = {}
+    for name in ("a/ratings.csv", "b c+d%20/\u00e9/movies.csv", "a/tags.csv"):
+        texts[name] = "".join(rng.choice(["x", "\u00e9\u00e9", "", "long " * 9]) + rng.choice(["\r", "\n", "\r\n"]) for _ in range(120))
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(texts[name].encode())
+    lines = landing.read_lines(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.collect())) == sorted(
+        (name, n, line) for name, text in texts.items() for n, line in enumerate(re.split("\r\n|\r|\n", text)[:-1], 1))
+
+
+def test_text_files_are_loaded_and_reported(spark, store, tmp_path):
+    files = {
+        "in/ratings.csv": b"uid,mid,score,timestamp\r\n1,2,4.0,5\r1,2,4.0,5\n\n", "in/movies.csv": b"1^ Caf\xc3\xa9 ^^^^^^^^",
+        "in/tags.csv": b"1,2,fun,3\n", "in/notes.txt": b"1,2,4.0,5\n", "in/empty/ratings.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landed" / name).write_bytes(content)
+    for _ in range(2):  # a rerun gives the same
+        report = q.load_text_files(spark, str(tmp_path / "landed"), store)
+        assert sorted(map(tuple, report.collect())) == [
+            ("in/movies.csv", 1, 1, 0, None), ("in/notes.txt", 1, 0, 1, 1), ("in/ratings.csv", 4, 2, 2, 1), ("in/tags.csv", 1, 1, 0, None)]
+        assert [tuple(r) for r in store.read("ratings").collect()] == [(1, 2, 4.0, 5)] * 2
+        assert [r.name for r in store.read("movies").collect()] == ["Caf\u00e9"]
+        assert sorted((r.path, r.line_no, r.line) for r in store.read("quarantine").collect()) == [
+            ("in/notes.txt", 1, "1,2,4.0,5"), ("in/ratings.csv", 1, "uid,mid,score,timestamp"), ("in/ratings.csv", 4, "")]
+
+
+def test_a_layout_and_its_index_change_together(spark, store, monkeypatch):
+    """A run that stops before its last write leaves whole old rows to look up."""
+    rows = spark.createDataFrame([(1, 1, 1.0, 1), (9, 1, 1.0, 1)], schemas.RATING)
+    layout.write_clustered(store, "by_uid", rows, "uid")
+    newer = spark.createDataFrame([(1, 2, 2.0, 2), (1, 3, 2.0, 2)], schemas.RATING)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            layout.write_clustered(store, "by_uid", newer, "uid")
+    assert [r.mid for r in layout.lookup(store, "by_uid", "uid", 1).collect()] == [1]
+    layout.write_clustered(store, "by_uid", newer, "uid")
+    assert sorted(r.mid for r in layout.lookup(store, "by_uid", "uid", 1).collect()) == [2, 3]
+    assert layout.lookup(store, "by_uid", "uid", 9).count() == 0
