@@ -6,14 +6,17 @@ Queries named after stored factors read ``user_factors`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import co_rating, fold_in, quality
 from marquee.operators import collaborative as cf
-from marquee.operators import quality
 from marquee.operators import similarity as sim
 from marquee.operators.ranking import flatten_lists
 from marquee.functions.columns import strip_edges
+from marquee.plans.quality import LATEST_RATINGS_SQL
 from marquee.session import store_root
 from marquee.sources.store import TableStore
 from marquee.sources.tables import read_table
@@ -358,3 +361,80 @@ def als_holdout_precision_at_10(spark: SparkSession, data_dir: str) -> DataFrame
         F.avg(F.col("hits") / F.lit(TOP_K)).alias("precision_at_10"),
         F.avg(F.col("hits") / F.least(F.col("relevant"), F.lit(TOP_K))).alias("recall_at_10"),
     )
+
+
+def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 catalog movies of users without stored factors, fitted to the stored movie factors."""
+    movies = _t(spark, data_dir, "movie_factors")
+    known = _t(spark, data_dir, "user_factors").select(F.col("id").alias("uid"))
+    users = fold_in.user_factors(_t(spark, data_dir, "movie_ratings").join(known, "uid", "left_anti"), movies, cf.REG_PARAM)
+    lists = cf.user_recommendations(users.checkpoint(), movies, _t(spark, data_dir, "movie_catalog"), TOP_K)
+    return flatten_lists(lists, "userId").withColumnRenamed("userId", "uid")
+
+
+def co_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie the 10 others that the same users rate alike."""
+    return co_rating.co_rated_movies(_t(spark, data_dir, "movie_ratings"), TOP_K)
+
+
+CO_RATED_MOVIES_SQL = f"""
+WITH apart AS (
+  SELECT uid, mid, score - avg(score) OVER (PARTITION BY uid) AS apart FROM ({LATEST_RATINGS_SQL})
+), shares AS (
+  SELECT uid, mid, apart / sqrt(sum(apart * apart) OVER (PARTITION BY mid)) AS share FROM apart WHERE apart <> 0
+), scored AS (
+  SELECT a.mid AS "movieId", b.mid AS mid, round(sum(a.share * b.share), 6) AS score
+  FROM shares a JOIN shares b ON a.uid = b.uid AND a.mid <> b.mid GROUP BY ALL
+), ranked AS (
+  SELECT "movieId", CAST(row_number() OVER (PARTITION BY "movieId" ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score
+  FROM scored WHERE score > 0
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+SETTINGS = tuple((rank, reg_param) for rank in (10, 50) for reg_param in (0.01, 0.1, 1.0))
+
+
+def holdout_split(ratings: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
+    """Scored ratings before ``cutoff``, and later ones of users and movies that occur before."""
+    rated = ratings.where(F.col("score").isNotNull() & F.col("timestamp").isNotNull())
+    train = rated.where(F.col("timestamp") < cutoff)
+    test = rated.where(F.col("timestamp") >= cutoff)
+    for key in ("uid", "mid"):
+        test = test.join(train.select(key).distinct(), key, "left_semi")
+    return train, test
+
+
+def best_setting(errors: dict[tuple[int, float], float]) -> tuple[int, float]:
+    """The (rank, regularisation) of least error; ties go to the smaller rank, then to more regularisation."""
+    return min(errors, key=lambda setting: (errors[setting], setting[0], -setting[1]))
+
+
+def select_model(ratings: DataFrame, store: TableStore, cutoff: int, settings: Sequence[tuple[int, float]] = SETTINGS) -> DataFrame:
+    """Tries each (rank, regularisation) on later ratings, then trains the best on all and stores its factors.
+
+    Returns one row per setting: rank, regularisation, test_rows, rmse, chosen.
+    """
+    train, test = holdout_split(ratings, cutoff)
+    train, test = train.select("uid", "mid", "score").persist(), test.select("uid", "mid", "score").persist()
+    try:
+        measured = {}
+        for rank, reg_param in settings:
+            model = cf.train_als(train, rank=rank, reg_param=reg_param)
+            predicted = cf.predict_scores(test, *cf.factor_tables(model))
+            measured[rank, reg_param] = predicted.agg(
+                F.count(F.lit(1)), F.sqrt(F.avg((F.col("prediction") - F.col("score")) ** 2))).first()
+    finally:
+        train.unpersist()
+        test.unpersist()
+    chosen = best_setting({setting: row[1] for setting, row in measured.items()})
+    users, movies = cf.factor_tables(cf.train_als(ratings, rank=chosen[0], reg_param=chosen[1]))
+    store.replace("selected_user_factors", users)
+    store.replace("selected_movie_factors", movies)
+    rows = [(*setting, *row, setting == chosen) for setting, row in measured.items()]
+    return ratings.sparkSession.createDataFrame(rows, "rank int, regularisation double, test_rows long, rmse double, chosen boolean")
+
+
+def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six settings of the rating model compared on ratings from 2020-07-01 on; the best one is stored."""
+    return select_model(_t(spark, data_dir, "movie_ratings"), TableStore(spark, store_root(spark, data_dir)), HOLDOUT_CUTOFF)

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from marquee.operators import blocked, collaborative as cf, similarity as sim, sketches
+from marquee import schemas
+from marquee.operators import blocked, co_rating, collaborative as cf, fold_in, similarity as sim, sketches
 from marquee.plans import recommend as q
 from marquee.plans import sketch_queries as sq
+from marquee.sources.store import TableStore
 from marquee.sources.tables import read_table
 
 CASES = [
@@ -277,3 +279,48 @@ def test_empty_factor_tables(spark):
     assert sim.item_similarity_pairs(empty).count() == 0
     assert sim.approx_similar_pairs(empty).count() == 0
     assert cf.user_recommendations(empty, empty, movies).count() == 0
+
+
+@pytest.mark.parametrize("part_movies", [3, 50_000])
+def test_factors_of_new_users_solve_the_least_squares_system(spark, part_movies):
+    rng = np.random.default_rng(4)
+    movies = {mid: rng.normal(size=5) for mid in range(30)}
+    rows = [(uid, int(rng.integers(0, 33)), float(rng.integers(1, 11)) / 2, 0) for uid in range(6) for _ in range(4 + 9 * uid)]
+    rows += [(7, 31, 4.0, 0), (8, 1, None, 0)]  # no movie with factors, no score
+    factors = spark.createDataFrame([(mid, f.tolist()) for mid, f in movies.items()], "id long, features array<double>")
+    found = {r["id"]: r["features"] for r in fold_in.user_factors(
+        spark.createDataFrame(rows, schemas.RATING), factors, 0.1, part_movies).collect()}
+    assert set(found) == set(range(6))
+    for uid, x in found.items():
+        seen = [(movies[mid], score) for u, mid, score, _ in rows if u == uid and mid in movies]
+        f, s = np.array([f for f, _ in seen]), np.array([score for _, score in seen])
+        assert np.allclose(x, np.linalg.solve(f.T @ f + 0.1 * len(f) * np.eye(5), f.T @ s))
+
+
+def test_new_users_get_ranked_movies(spark, mid_dir):
+    rows = q.new_user_recommendations(spark, mid_dir).toPandas()
+    known = {r["id"] for r in read_table(spark, mid_dir, "user_factors").select("id").collect()}
+    assert len(rows) and not known & set(rows.uid) and (rows.score > 0).all()
+    for _, group in rows.sort_values(["uid", "rank"]).groupby("uid"):
+        assert group["rank"].tolist() == list(range(1, len(group) + 1)) and len(group) <= 10
+        assert group.score.is_monotonic_decreasing
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_co_rated_movies_match_the_join(spark, request, folder, monkeypatch):
+    data_dir = request.getfixturevalue(folder)
+    monkeypatch.setattr(co_rating, "_PAIRS", 1000)
+    found = co_rating.co_rated_movies(read_table(spark, data_dir, "movie_ratings"), 10, block_movies=7, part_ratings=3000)
+    assert_same(found, data_dir, q.CO_RATED_MOVIES_SQL, digits=5)
+
+
+def test_the_best_model_is_chosen_and_stored(spark, small_dir, tmp_path):
+    assert q.best_setting({(50, 0.1): 1.0, (10, 0.1): 1.0, (10, 1.0): 1.0, (10, 0.01): 2.0}) == (10, 1.0)
+    store, ratings = TableStore(spark, str(tmp_path)), read_table(spark, small_dir, "movie_ratings")
+    rows = q.select_model(ratings, store, q.HOLDOUT_CUTOFF, [(2, 0.1), (3, 1.0)]).collect()
+    [chosen] = [r for r in rows if r["chosen"]]
+    assert chosen["rmse"] == min(r["rmse"] for r in rows) and len({r["test_rows"] for r in rows}) == 1
+    users, movies = store.read("selected_user_factors"), store.read("selected_movie_factors")
+    assert {len(r["features"]) for r in users.unionByName(movies).collect()} == {chosen["rank"]}
+    train, test = q.holdout_split(ratings, q.HOLDOUT_CUTOFF)
+    assert test.count() == chosen["test_rows"] and train.where(f"timestamp >= {q.HOLDOUT_CUTOFF}").count() == 0
