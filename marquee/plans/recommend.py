@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import co_rating, fold_in, quality
+from marquee.operators import co_rating, content, fold_in, quality
 from marquee.operators import collaborative as cf
 from marquee.operators import similarity as sim
 from marquee.operators.ranking import flatten_lists
@@ -392,6 +392,35 @@ WITH apart AS (
 SELECT * FROM ranked WHERE rank <= 10
 """
 
+
+def cold_movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalogued movie without stored factors, the 10 with factors that are most like it."""
+    return content.cold_movie_neighbours(
+        _t(spark, data_dir, "movie_catalog"), _t(spark, data_dir, "movie_tags"), _t(spark, data_dir, "movie_factors"), TOP_K)
+
+
+COLD_MOVIE_NEIGHBOURS_SQL = """
+WITH said AS (
+  SELECT mid, unnest(string_split(genres, '|')) AS term FROM movie_catalog
+  UNION ALL SELECT mid, tag FROM movie_tags WHERE mid IN (SELECT mid FROM movie_catalog)
+), terms AS (
+  SELECT DISTINCT mid, lower(regexp_replace(term, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS term FROM said
+), weighted AS (
+  SELECT mid, term, ln((SELECT count(DISTINCT mid) FROM movie_catalog) / count(*) OVER (PARTITION BY term)) AS weight
+  FROM terms WHERE term <> ''
+), shares AS (
+  SELECT mid, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY mid)) AS share FROM weighted WHERE weight > 0
+), scored AS (
+  SELECT a.mid AS "movieId", b.mid AS mid, round(sum(a.share * b.share), 6) AS score
+  FROM shares a JOIN shares b USING (term)
+  WHERE a.mid NOT IN (SELECT id FROM movie_factors) AND b.mid IN (SELECT id FROM movie_factors) GROUP BY ALL
+), ranked AS (
+  SELECT "movieId", CAST(row_number() OVER (PARTITION BY "movieId" ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score
+  FROM scored WHERE score > 0
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
 SETTINGS = tuple((rank, reg_param) for rank in (10, 50) for reg_param in (0.01, 0.1, 1.0))
 
 

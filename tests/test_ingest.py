@@ -234,3 +234,23 @@ def test_a_layout_and_its_index_change_together(spark, store, monkeypatch):
     layout.write_clustered(store, "by_uid", newer, "uid")
     assert sorted(r.mid for r in layout.lookup(store, "by_uid", "uid", 1).collect()) == [2, 3]
     assert layout.lookup(store, "by_uid", "uid", 9).count() == 0
+
+
+def test_one_copy_serves_reads_by_either_key(spark, store, odd_dir):
+    from marquee.sources.tables import read_table
+
+    ratings = read_table(spark, odd_dir, "movie_ratings")
+    layout.write_two_keys(store, "both", ratings, ("uid", "mid"))
+    stored = store.read("both", schemas.RATING)
+    assert stored.exceptAll(ratings).isEmpty() and ratings.exceptAll(stored).isEmpty()
+    files = store.read_index(store.latest_commit("both")).count()
+    for key in ("uid", "mid"):
+        shares = layout.lookup_shares(store, "both", key).toPandas()
+        counts = {r[key]: r["count"] for r in ratings.groupBy(key).count().collect()}
+        assert dict(zip(shares.id, shares.rows)) == counts
+        assert (shares.share - shares.rows / ratings.count()).mean() <= 0.2
+        for value in (max(counts, key=counts.get), min(counts)):
+            found = layout.lookup(store, "both", key, value)
+            assert found.count() == counts[value]
+            opened = len(found.inputFiles()) / files
+            assert opened == shares.share[shares.id == value].item() < 0.4  # of a grid of 8 by 8

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from marquee import schemas
-from marquee.operators import blocked, co_rating, collaborative as cf, fold_in, similarity as sim, sketches
+from marquee.operators import blocked, co_rating, collaborative as cf, content, fold_in, similarity as sim, sketches, sparse_products
 from marquee.plans import recommend as q
 from marquee.plans import sketch_queries as sq
 from marquee.sources.store import TableStore
@@ -309,7 +309,7 @@ def test_new_users_get_ranked_movies(spark, mid_dir):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_co_rated_movies_match_the_join(spark, request, folder, monkeypatch):
     data_dir = request.getfixturevalue(folder)
-    monkeypatch.setattr(co_rating, "_PAIRS", 1000)
+    monkeypatch.setattr(sparse_products, "PAIRS", 1000)
     found = co_rating.co_rated_movies(read_table(spark, data_dir, "movie_ratings"), 10, block_movies=7, part_ratings=3000)
     assert_same(found, data_dir, q.CO_RATED_MOVIES_SQL, digits=5)
 
@@ -324,3 +324,10 @@ def test_the_best_model_is_chosen_and_stored(spark, small_dir, tmp_path):
     assert {len(r["features"]) for r in users.unionByName(movies).collect()} == {chosen["rank"]}
     train, test = q.holdout_split(ratings, q.HOLDOUT_CUTOFF)
     assert test.count() == chosen["test_rows"] and train.where(f"timestamp >= {q.HOLDOUT_CUTOFF}").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_neighbours_of_cold_movies_match_the_join(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    tables = [read_table(spark, data_dir, name) for name in ("movie_catalog", "movie_tags", "movie_factors")]
+    assert_same(content.cold_movie_neighbours(*tables, 10, block_movies=9), data_dir, q.COLD_MOVIE_NEIGHBOURS_SQL, digits=5)
