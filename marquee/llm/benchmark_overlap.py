@@ -10,9 +10,11 @@ item then holds at least one of those minima, so no match is missed. Documents
 that hold a minimum are candidates; only they are read again and verified by
 exact containment of whole shingle sets. Everything runs as DataFrame expressions.
 
+An item with fewer words than a shingle is one shingle of its own length, which is
+looked up among all runs of that length.
+
 Defined results for odd rows: words are runs of letters and digits in any case;
-null texts and texts with fewer words than a shingle hold no shingles and match
-nothing; rows that repeat an id are judged one by one, and the best containment
+null texts and texts without words match nothing; rows that repeat an id are judged one by one, and the best containment
 of a (document, item) pair is reported once; empty tables give an empty result;
 other columns are ignored.
 """
@@ -25,9 +27,14 @@ from pyspark.sql import functions as F
 from marquee.llm.common import fresh
 
 
+def split_words(text: str) -> Column:
+    """The words of a text; one empty word if it has none."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def shingles(rows: DataFrame, keys: list[str], text: str, width: int) -> DataFrame:
     """``keys`` and ``hash``: one row for each run of ``width`` words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = split_words(text)
     starts = F.expr(f"sequence(0, greatest(size(words) - {width}, 0))")
     run = [F.get("words", F.col("at") + i) for i in range(width)]
     return (
@@ -89,6 +96,15 @@ def find_overlap(
         .withColumn("containment", F.col("shingles_found") / F.col("item_shingles"))
         .where(F.col("containment") >= containment)
     )
+    found = found.select("doc", "item", "shingles_found", "item_shingles", "containment")
+    short = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"), split_words(item_text_col).alias("words"))
+    short = short.where((F.size("words") < width) & (F.get("words", F.lit(0)) != ""))
+    for row in short.select(F.size("words").alias("n")).distinct().collect():  # at most width - 1 rows
+        whole = shingles(short.where(F.size("words") == row["n"]), ["item"], "text", row["n"])
+        one = F.lit(1).cast("long")
+        found = found.unionByName(
+            shingles(rows, ["doc"], "text", row["n"]).join(whole, "hash").select(
+                "doc", "item", one.alias("shingles_found"), one.alias("item_shingles"), F.lit(1.0).alias("containment")))
     best = found.groupBy("doc", "item").agg(
         F.max(F.struct("containment", "shingles_found", "item_shingles")).alias("best")
     )

@@ -34,3 +34,11 @@ def test_finds_items_inside_long_documents(spark, docs_of):
     assert left.count() == docs.count() - len({i for i, _ in expected})
     assert find_overlap(docs_of([]), table).count() == 0
     assert find_overlap(docs, table.limit(0)).count() == 0
+
+
+def test_finds_items_of_a_few_words(spark, docs_of):
+    items = [(1, "Mind the gap"), (2, "gap"), (3, "one two three four"), (4, "?!"), (5, None), (6, "the mind gap")]
+    docs = docs_of([(1, "Please mind -- the GAP here, mind the gap"), (2, "a gap"), (3, "one two three five four"), (4, "one two three four"), (5, "")])
+    found = find_overlap(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (1, 2), (2, 2), (4, 3)]
+    assert {r["containment"] for r in found} == {1.0}
