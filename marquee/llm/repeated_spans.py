@@ -4,12 +4,19 @@ A string of ``length`` bytes is repeated if it also starts anywhere else, in
 another document or the same one; every byte that a repeated string covers goes.
 
 Suffix arrays find such strings, but one for a whole corpus would not fit a
-machine. So the text is dealt to shards such that equal strings meet: among the
-short grams of any string, the one with the smallest hash is its anchor, and equal
-strings have equal anchors. Anchors whose surroundings occur only once are set
-aside at once. The text around the others goes to the shard that the anchor's hash
-names. Each shard sorts its suffixes by induced sorting, and neighbours with a
-common prefix of ``length`` bytes or more are repeated.
+machine. So the text is dealt out such that equal strings meet: among the short
+grams of any string, the one with the smallest hash is its anchor, and equal
+strings hold equal anchors at equal places. Anchors whose surroundings occur only
+once are set aside at once, and where all text around two anchors is equal it is
+repeated as a whole, so that one copy of it stands for all. What is left goes to
+the shard that the anchor's hash names. Each shard sorts its suffixes by induced
+sorting, and neighbours with a common prefix of ``length`` bytes or more are repeated.
+
+The same anchor may have very many different surroundings, as at the edges of a
+passage that much of the corpus holds. Its strings are then split by the place of
+the anchor in them: those of a narrow range of places share most of their bytes, so
+only surroundings that agree in these meet again. Where many still do, each string is
+compared by its own hash. No task therefore holds all the text around one anchor.
 
 Defined results for odd rows: a null text counts as empty; equal texts repeat each
 other, so all of them go if they are long enough; repeated rows are equal texts;
@@ -19,7 +26,9 @@ table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +44,8 @@ from marquee.session import ship_package
 LENGTH = 400
 GRAM = 32
 SHARD_BYTES = 2_000_000
+CROWD = 1000  # most different surroundings of an anchor that one shard compares
+RANGE = 24  # places of the anchor that a crowd's strings are first split by
 BREAK = b"\xff"  # never part of UTF-8
 
 
@@ -57,28 +68,29 @@ def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of all anchors, and hashes of the text on both sides of each.
+    """Places and hashes of all anchors, and hashes of the text after, before and all around each.
 
     A string reaches at least half its length to one side of its anchor, so an
     anchor matters only if the text on one of its sides occurs again.
     """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 2), np.uint64)
-    window = length - GRAM + 1
-    hashed = _gram_hashes(data, GRAM)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 3), np.uint64)
+    window, reach = length - GRAM + 1, length - GRAM
+    outside = np.full(length, BREAK[0], np.uint8)
+    padded = _gram_hashes(np.concatenate([outside, data, outside]), GRAM)
+    hashed = padded[length : length + len(data) - GRAM + 1]
     order = ((hashed * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(32)).astype(np.uint32)
     least = _sliding(order, window, np.minimum)
     edge = np.zeros(window - 1, np.uint32)
-    reach = _sliding(np.concatenate([edge, least, edge]), window, np.maximum)
-    places = np.flatnonzero(reach == order)
+    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), window, np.maximum) == order)
     # Text on a side: grams that follow one another up to half the window.
-    steps = np.arange(0, window // 2 - GRAM, GRAM)
-    padded = np.concatenate([np.zeros(window, np.uint64), hashed, np.zeros(window, np.uint64)])
-    sides = np.zeros((len(places), 2), np.uint64)
-    for step in steps:
-        sides[:, 0] = mix(sides[:, 0] + padded[places + window + step])
-        sides[:, 1] = mix(sides[:, 1] + padded[places + window - step]) ^ np.uint64(1)
-    return places, mix(hashed[places]), sides
+    side = np.arange(0, window // 2 - GRAM, GRAM)
+    around = np.append(np.arange(-reach, reach, GRAM), reach)
+    texts = []
+    for salt, steps in enumerate((side, -side, around)):
+        grams = mix(padded[places[:, None] + (length + steps)])
+        texts.append(mix(grams @ (mix(np.arange(1, len(steps) + 1, dtype=np.uint64)) | np.uint64(1))) ^ np.uint64(salt))
+    return places, mix(hashed[places]), np.stack(texts, axis=1)
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,30 +107,79 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             found = [anchors(np.frombuffer(text.as_buffer() or b"", np.uint8), length) for text in batch.column(1)]
             if not found:
                 continue
-            places, hashed, sides = map(np.concatenate, zip(*found))
-            after, before = np.ascontiguousarray(sides.T).view(np.int64)
+            places, hashed, texts = map(np.concatenate, zip(*found))
+            after, before, around = np.ascontiguousarray(texts.T).view(np.int64)
             keys = np.repeat(batch.column(0).to_numpy(), [len(own) for own, _, _ in found])
-            columns = [keys, places, hashed.view(np.int64), after, before]
+            columns = [keys, places, hashed.view(np.int64), after, before, around]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in columns], names=["key", "place", "anchor", "after", "before"]
+                [pa.array(column) for column in columns], names=["key", "place", "core", "after", "before", "whole"]
             )
 
-    return docs.mapInArrow(run, "key long, place long, anchor long, after long, before long")
+    return docs.mapInArrow(run, "key long, place long, core long, after long, before long, whole long")
+
+
+def _split(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Splits runs of strings, each given by its first and last start in a text, into runs of ``width``.
+
+    ``core`` is a hash of the bytes that all strings of a run share, ``whole`` of all
+    their bytes; both also tell where in the run's strings the anchor lies.
+    """
+
+    def digest(data: bytes, core: int, place: int) -> int:
+        salted = hashlib.blake2b(data, digest_size=8, key=(core % (1 << 64)).to_bytes(8) + place.to_bytes(8))
+        return int.from_bytes(salted.digest(), signed=True)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                data = BREAK * length + text.as_py() + BREAK * length
+                rows = []
+                for own in runs:
+                    for first in range(own["first"], own["last"] + 1, width):
+                        last = min(first + width - 1, own["last"])
+                        if max(first, 0) > min(last, len(data) - 3 * length):
+                            continue  # none of these strings lies inside the text
+                        at, core = first - own["first"], own["core"]
+                        rows.append((key, first, last, digest(data[last + length : first + 2 * length], core, at),
+                                     digest(data[first + length : last + 2 * length], core, at)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, pa.int64()) for column in zip(*rows)], names=["key", "first", "last", "core", "whole"]
+                    )
+
+    return texts.mapInArrow(run, "key long, first long, last long, core long, whole long")
+
+
+def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of strings whose whole text occurs again, and those that must be looked at more closely.
+
+    The latter share their core with runs of other texts; one run stands for all
+    of equal text, and ``kinds`` counts the different texts around the core.
+    """
+    runs = stored(runs.withColumn("run", F.xxhash64("key", "first", "last", "core")), "runs")
+    texts = stored(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("run").alias("run")), "run-texts")
+    again = stored(texts.where("n > 1").select("core", "whole"), "equal-runs")
+    kinds = stored(texts.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "run-kinds")
+    differing = stored(texts.join(kinds, "core").select("run", "kinds"), "differing-runs")
+    return (
+        runs.join(again, ["core", "whole"], "left_semi").select("key", "first", "last"),
+        runs.join(differing, "run").select("key", "first", "last", "core", "kinds"),
+    )
 
 
 def _regions(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """The text around each text's anchors, once for each shard and place."""
+    """The text of each text's runs of strings, once for each shard and place."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for key, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = memoryview(text.as_buffer())
-                place = places.values.field("place").to_numpy()
-                shard = places.values.field("anchor").to_numpy().view(np.uint64) % np.uint64(shards)
+                first, last = (runs.values.field(name).to_numpy() for name in ("first", "last"))
+                shard = runs.values.field("core").to_numpy().view(np.uint64) % np.uint64(shards)
                 rows = []
                 for number in np.unique(shard):
-                    own = place[shard == number]
-                    starts, stops = merged(np.maximum(own - (length - GRAM), 0), np.minimum(own + length, len(data)))
+                    own = shard == number
+                    starts, stops = merged(np.maximum(first[own], 0), np.minimum(last[own] + length, len(data)))
                     rows += [(int(number), key, int(a), bytes(data[a:b])) for a, b in zip(starts, stops)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -163,25 +224,40 @@ def remove_repeats(
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.cast("binary").alias("data"))
     marks = stored(_anchor_rows(keyed.select("key", "data"), length), "anchors")
-    again = (
-        marks.select(F.explode(F.array("after", "before")).alias("side")).groupBy("side").count().where("count > 1")
-        .select("side")
+    # Copies of a text have equal keys and places and do not count as occurring again.
+    spot = F.xxhash64("key", "place")
+    again = stored(
+        marks.select(F.explode(F.array("after", "before")).alias("side"), spot.alias("spot")).groupBy("side")
+        .agg(F.min("spot").alias("low"), F.max("spot").alias("high")).where("low < high").select("side"),
+        "sides",
     )
     near = marks.join(again, F.col("after") == F.col("side"), "left_semi").unionByName(
         marks.join(again, F.col("before") == F.col("side"), "left_semi")
+    ).dropDuplicates(["key", "place"])
+    runs = near.select("key", (F.col("place") - (length - GRAM)).alias("first"), F.col("place").alias("last"), "core", "whole")
+
+    def with_text(runs: DataFrame) -> DataFrame:
+        """``key, data, runs`` of each distinct text that has some."""
+        grouped = runs.groupBy("key").agg(F.collect_list(F.struct("first", "last", "core")).alias("runs"))
+        return keyed.groupBy("key").agg(F.first("data").alias("data")).join(grouped, "key")
+
+    equal, differing = _compare(runs)
+    spans, few = [equal], [differing.where(F.col("kinds") <= CROWD)]
+    for width in (RANGE, 1):
+        crowded = differing.where(F.col("kinds") > CROWD)
+        if crowded.isEmpty():
+            break
+        equal, differing = _compare(_split(with_text(crowded), length, width))
+        spans.append(equal), few.append(differing.where(F.col("kinds") <= CROWD))
+    few = stored(reduce(DataFrame.unionByName, few), "few")
+    size = few.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + length), F.lit(0))).first()[0]
+    found = _regions(with_text(few), length, max(1, int(size // SHARD_BYTES))).groupBy("shard").applyInArrow(
+        _repeated_in_shard(length), "key long, start long, stop long"
     )
-    places = stored(
-        near.groupBy("key").agg(F.collect_set(F.struct("place", "anchor")).alias("places")), "places"
-    )
-    around = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] * 2 * length
-    shards = max(1, int(around // SHARD_BYTES))
-    texts = keyed.groupBy("key").agg(F.first("data").alias("data")).join(places, "key")
-    spans = stored(
-        _regions(texts, length, shards).groupBy("shard").applyInArrow(
-            _repeated_in_shard(length), "key long, start long, stop long"
-        ),
-        "spans",
-    )
+    # Runs may reach over the ends of their text; ``cut`` clips them.
+    spans = stored(reduce(DataFrame.unionByName, [
+        found, *(equal.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")) for equal in spans)
+    ]), "spans")
     copies = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     removed = (
         spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
@@ -196,7 +272,8 @@ def remove_repeats(
                 if copies_ and len(data) >= length:
                     starts, stops = np.array([0]), np.array([len(data)])
                 elif spans_.is_valid:
-                    starts, stops = merged(spans_.values.field("start").to_numpy(), spans_.values.field("stop").to_numpy())
+                    starts, stops = (spans_.values.field(name).to_numpy() for name in ("start", "stop"))
+                    starts, stops = merged(np.maximum(starts, 0), np.minimum(stops, len(data)))
                 sizes.append(len(data))
                 runs.append([{"start": int(a), "stop": int(b)} for a, b in zip(starts, stops)])
                 kept.append(b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)])))

@@ -23,9 +23,10 @@ def brute_force(texts, length):
     return result
 
 
-@pytest.mark.parametrize("shard_bytes", [2_000_000, 5_000])
-def test_matches_brute_force(docs_of, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, crowd", [(2_000_000, 1000), (5_000, 5), (5_000, 1)])
+def test_matches_brute_force(docs_of, monkeypatch, shard_bytes, crowd):
     monkeypatch.setattr("marquee.llm.repeated_spans.SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr("marquee.llm.repeated_spans.CROWD", crowd)
     rng = random.Random(4)
     noise = lambda n: "".join(rng.choice("abcdé fgh\n") for _ in range(n))
     shared = [noise(n) for n in (60, 99, 100, 101, 250, 700)]
