@@ -15,7 +15,7 @@ sorting, and neighbours with a common prefix of ``length`` bytes or more are rep
 The same anchor may have very many different surroundings, as at the edges of a
 passage that much of the corpus holds. Its strings are then split by the place of
 the anchor in them: those of a narrow range of places share most of their bytes, so
-only surroundings that agree in these meet again. Where many still do, each string is
+only surroundings that agree in these meet again. Where some still do, each string is
 compared by its own hash. No task therefore holds all the text around one anchor.
 
 Defined results for odd rows: a null text counts as empty; equal texts repeat each
@@ -45,7 +45,7 @@ LENGTH = 400
 GRAM = 32
 SHARD_BYTES = 2_000_000
 CROWD = 1000  # most different surroundings of an anchor that one shard compares
-RANGE = 24  # places of the anchor that a crowd's strings are first split by
+RANGE = 16  # places of the anchor that a crowd's strings are first split by
 BREAK = b"\xff"  # never part of UTF-8
 
 
@@ -67,6 +67,11 @@ def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
+def _side(length: int) -> np.ndarray:
+    """Where the grams lie that stand for the text on a side of an anchor: one after the other up to half the window."""
+    return np.arange(0, (length - GRAM + 1) // 2 - GRAM, GRAM)
+
+
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of all anchors, and hashes of the text after, before and all around each.
 
@@ -83,8 +88,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     least = _sliding(order, window, np.minimum)
     edge = np.zeros(window - 1, np.uint32)
     places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), window, np.maximum) == order)
-    # Text on a side: grams that follow one another up to half the window.
-    side = np.arange(0, window // 2 - GRAM, GRAM)
+    side = _side(length)
     around = np.append(np.arange(-reach, reach, GRAM), reach)
     texts = []
     for salt, steps in enumerate((side, -side, around)):
@@ -118,16 +122,18 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, place long, core long, after long, before long, whole long")
 
 
-def _split(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Splits runs of strings, each given by its first and last start in a text, into runs of ``width``.
+def _digest(core: int, place: int, *parts: bytes) -> int:
+    key = (core % (1 << 64)).to_bytes(8) + place.to_bytes(8)
+    return int.from_bytes(hashlib.blake2b(b"".join(parts), digest_size=8, key=key).digest(), signed=True)
 
-    ``core`` is a hash of the bytes that all strings of a run share, ``whole`` of all
-    their bytes; both also tell where in the run's strings the anchor lies.
-    """
 
-    def digest(data: bytes, core: int, place: int) -> int:
-        salted = hashlib.blake2b(data, digest_size=8, key=(core % (1 << 64)).to_bytes(8) + place.to_bytes(8))
-        return int.from_bytes(salted.digest(), signed=True)
+def _split(texts: DataFrame, length: int) -> DataFrame:
+    """Splits the strings around each anchor into runs that begin at ``RANGE`` places next to each other.
+
+    ``core`` is a hash of the bytes that all strings of a run share, and of the
+    anchor's place in them; ``left`` and ``right`` are the bytes on both sides of these.
+    """
+    reach = length - GRAM
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,19 +141,40 @@ def _split(texts: DataFrame, length: int, width: int) -> DataFrame:
                 data = BREAK * length + text.as_py() + BREAK * length
                 rows = []
                 for own in runs:
-                    for first in range(own["first"], own["last"] + 1, width):
-                        last = min(first + width - 1, own["last"])
+                    begin = own["place"] - reach
+                    for at in range((own["first"] - begin) // RANGE * RANGE, own["last"] - begin + 1, RANGE):
+                        first, last = begin + at, min(begin + at + RANGE - 1, own["place"])
                         if max(first, 0) > min(last, len(data) - 3 * length):
                             continue  # none of these strings lies inside the text
-                        at, core = first - own["first"], own["core"]
-                        rows.append((key, first, last, digest(data[last + length : first + 2 * length], core, at),
-                                     digest(data[first + length : last + 2 * length], core, at)))
+                        a, b, c, d = first + length, last + length, first + 2 * length, last + 2 * length
+                        core, left, right = _digest(own["core"], at, data[b:c]), data[a:b], data[c:d]
+                        rows.append((key, own["place"], first, last, core, _digest(core, 0, left, right), left, right))
                 if rows:
+                    types = [pa.int64()] * 6 + [pa.binary()] * 2
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, pa.int64()) for column in zip(*rows)], names=["key", "first", "last", "core", "whole"]
+                        [pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
+                        names=["key", "place", "first", "last", "core", "whole", "left", "right"],
                     )
 
-    return texts.mapInArrow(run, "key long, first long, last long, core long, whole long")
+    return texts.mapInArrow(
+        run, "key long, place long, first long, last long, core long, whole long, left binary, right binary"
+    )
+
+
+def _strings(runs: DataFrame) -> DataFrame:
+    """Each single string of the runs that ``_split`` makes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (key, first + i, _digest(core, i, left[i:], right[:i]))
+                for key, first, core, left, right in zip(*(column.to_pylist() for column in batch.columns))
+                for i in range(len(left) + 1) if BREAK not in left[i:] and BREAK not in right[:i]
+            ]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["key", "first", "whole"])
+
+    return runs.select("key", "first", "core", "left", "right").mapInArrow(run, "key long, first long, whole long")
 
 
 def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,15 +183,12 @@ def _compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     The latter share their core with runs of other texts; one run stands for all
     of equal text, and ``kinds`` counts the different texts around the core.
     """
-    runs = stored(runs.withColumn("run", F.xxhash64("key", "first", "last", "core")), "runs")
-    texts = stored(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("run").alias("run")), "run-texts")
-    again = stored(texts.where("n > 1").select("core", "whole"), "equal-runs")
-    kinds = stored(texts.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "run-kinds")
-    differing = stored(texts.join(kinds, "core").select("run", "kinds"), "differing-runs")
-    return (
-        runs.join(again, ["core", "whole"], "left_semi").select("key", "first", "last"),
-        runs.join(differing, "run").select("key", "first", "last", "core", "kinds"),
-    )
+    runs, run = stored(runs, "runs"), F.xxhash64("key", "first", "core")
+    texts = stored(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(run).alias("one")), "run-texts")
+    kinds = stored(texts.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")), "run-kinds")
+    shared = stored(texts.join(kinds, "core").where("n > 1 or kinds > 1"), "shared-runs")
+    judged = stored(runs.join(shared, ["core", "whole"]), "judged-runs")
+    return judged.where("n > 1"), judged.where((F.col("kinds") > 1) & (run == F.col("one")))
 
 
 def _regions(texts: DataFrame, length: int, shards: int) -> DataFrame:
@@ -231,32 +255,41 @@ def remove_repeats(
         .agg(F.min("spot").alias("low"), F.max("spot").alias("high")).where("low < high").select("side"),
         "sides",
     )
-    near = marks.join(again, F.col("after") == F.col("side"), "left_semi").unionByName(
-        marks.join(again, F.col("before") == F.col("side"), "left_semi")
-    ).dropDuplicates(["key", "place"])
-    runs = near.select("key", (F.col("place") - (length - GRAM)).alias("first"), F.col("place").alias("last"), "core", "whole")
+    near = (
+        marks.join(again, F.col("after") == F.col("side"), "left_semi").withColumn("is_after", F.lit(1))
+        .unionByName(marks.join(again, F.col("before") == F.col("side"), "left_semi").withColumn("is_after", F.lit(0)))
+        .groupBy("key", "place", "core", "whole").agg(F.max("is_after").alias("after"), F.min("is_after").alias("not_before"))
+    )
+    # A string that holds all the text on a side can only occur again if that text does.
+    reach = length - GRAM
+    before, after = max(_side(length)), max(_side(length)) + GRAM
+    runs = near.select(
+        "key", "place", "core", "whole",
+        (F.col("place") - F.when(F.col("not_before") == 0, reach).otherwise(min(reach, before - 1))).alias("first"),
+        (F.col("place") - F.when(F.col("after") == 1, 0).otherwise(length - after + 1)).alias("last"),
+    )
 
     def with_text(runs: DataFrame) -> DataFrame:
         """``key, data, runs`` of each distinct text that has some."""
-        grouped = runs.groupBy("key").agg(F.collect_list(F.struct("first", "last", "core")).alias("runs"))
+        grouped = runs.groupBy("key").agg(F.collect_list(F.struct("place", "first", "last", "core")).alias("runs"))
         return keyed.groupBy("key").agg(F.first("data").alias("data")).join(grouped, "key")
 
     equal, differing = _compare(runs)
-    spans, few = [equal], [differing.where(F.col("kinds") <= CROWD)]
-    for width in (RANGE, 1):
-        crowded = differing.where(F.col("kinds") > CROWD)
-        if crowded.isEmpty():
-            break
-        equal, differing = _compare(_split(with_text(crowded), length, width))
-        spans.append(equal), few.append(differing.where(F.col("kinds") <= CROWD))
-    few = stored(reduce(DataFrame.unionByName, few), "few")
+    few, crowded = differing.where(F.col("kinds") <= CROWD), differing.where(F.col("kinds") > CROWD)
+    repeated = [equal.select("key", "first", "last")]
+    if not crowded.isEmpty():
+        equal, differing = _compare(_split(with_text(crowded), length))
+        strings = stored(_strings(differing), "strings")
+        twice = stored(strings.groupBy("whole").count().where("count > 1").select("whole"), "equal-strings")
+        repeated += [equal.select("key", "first", "last"),
+                     strings.join(twice, "whole", "left_semi").select("key", "first", F.col("first").alias("last"))]
     size = few.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + length), F.lit(0))).first()[0]
     found = _regions(with_text(few), length, max(1, int(size // SHARD_BYTES))).groupBy("shard").applyInArrow(
         _repeated_in_shard(length), "key long, start long, stop long"
     )
     # Runs may reach over the ends of their text; ``cut`` clips them.
     spans = stored(reduce(DataFrame.unionByName, [
-        found, *(equal.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")) for equal in spans)
+        found, *(equal.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")) for equal in repeated)
     ]), "spans")
     copies = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     removed = (

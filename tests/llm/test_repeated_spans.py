@@ -23,8 +23,8 @@ def brute_force(texts, length):
     return result
 
 
-@pytest.mark.parametrize("shard_bytes, crowd", [(2_000_000, 1000), (5_000, 5), (5_000, 1)])
-def test_matches_brute_force(docs_of, monkeypatch, shard_bytes, crowd):
+@pytest.mark.parametrize("length, shard_bytes, crowd", [(100, 2_000_000, 1000), (100, 5_000, 5), (200, 5_000, 1)])
+def test_matches_brute_force(docs_of, monkeypatch, length, shard_bytes, crowd):
     monkeypatch.setattr("marquee.llm.repeated_spans.SHARD_BYTES", shard_bytes)
     monkeypatch.setattr("marquee.llm.repeated_spans.CROWD", crowd)
     rng = random.Random(4)
@@ -32,8 +32,8 @@ def test_matches_brute_force(docs_of, monkeypatch, shard_bytes, crowd):
     shared = [noise(n) for n in (60, 99, 100, 101, 250, 700)]
     texts = [noise(rng.randrange(300)) + rng.choice(shared) + noise(rng.randrange(300)) + rng.choice(shared) for _ in range(60)]
     texts += [None, "", "x" * 500, "ab" * 40, "abc " * 200, shared[3], shared[3], shared[4][:150], texts[0], texts[0], noise(20000)]
-    found = {r["doc_id"]: r for r in remove_repeats(docs_of(enumerate(texts)), length=100).collect()}
-    for i, expected in enumerate(brute_force(texts, 100)):
+    found = {r["doc_id"]: r for r in remove_repeats(docs_of(enumerate(texts)), length=length).collect()}
+    for i, expected in enumerate(brute_force(texts, length)):
         runs = found[i]["removed"]
         assert (found[i]["n_bytes"], sum(r["stop"] - r["start"] for r in runs), len(runs), bytes(found[i]["kept"])) == expected, i
     assert remove_repeats(docs_of([])).count() == 0
