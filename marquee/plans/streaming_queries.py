@@ -12,6 +12,7 @@ from marquee.session import run_dir
 from marquee.sources.store import TableStore
 from marquee.sources.tables import read_table, table_path
 from marquee.streaming import jobs
+from marquee.streaming.freshness import freshness
 from marquee.streaming.feed import read_feed_table
 
 
@@ -108,6 +109,11 @@ def streaming_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.RECOMMENDATIONS.read(_recommender(spark, data_dir, "recommender-job", with_late_events=True))
 
 
+def stream_recommendations_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each 2-second interval of the feed, how many lists were refreshed and how old the oldest one is."""
+    return freshness(rating_stream(spark, data_dir), read_table(spark, data_dir, "movie_factors"))
+
+
 _DEDUP_SQL = """
 WITH events AS (
   SELECT min(log_pos) AS log_pos, uid, mid, score, "timestamp" FROM rating_feed GROUP BY uid, mid, score, "timestamp"
@@ -179,4 +185,31 @@ FROM ranked WHERE rk <= 10 GROUP BY uid
 """
 UPSERT_RECOMMENDATIONS_SQL = STREAM_RECOMMENDATIONS_SQL
 STREAMING_RECOMMENDER_JOB_SQL = STREAM_RECOMMENDATIONS_SQL
-
+STREAM_RECOMMENDATIONS_FRESHNESS_SQL = """
+WITH f AS (SELECT id, features, sqrt(list_dot_product(features, features)) AS len FROM movie_factors),
+edges AS (
+  SELECT a.id AS h, b.id AS c FROM f a JOIN f b ON a.id <> b.id
+  WHERE a.len > 0 AND b.len > 0 AND list_dot_product(a.features, b.features) / (a.len * b.len) > 0.6
+),
+events AS (SELECT uid, mid, score, "timestamp" AS ts, (epoch_us(arrived_at) // 2000000) * 2 AS s FROM rating_feed),
+refreshes AS (SELECT DISTINCT uid, s FROM events WHERE score IS NOT NULL),
+latest AS (
+  SELECT r.uid, r.s, e.mid, max(e.ts) AS ts
+  FROM refreshes r JOIN events e ON e.uid = r.uid AND e.s <= r.s WHERE e.score IS NOT NULL GROUP BY ALL
+),
+hist AS (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY uid, s ORDER BY ts DESC, mid) <= 20),
+listed AS (
+  SELECT DISTINCT h.uid, h.s FROM hist h JOIN edges e ON e.h = h.mid
+  WHERE NOT EXISTS (SELECT 1 FROM hist x WHERE x.uid = h.uid AND x.s = h.s AND x.mid = e.c)
+),
+lives AS (
+  SELECT r.uid, r.s, l.s IS NOT NULL AS listed, lead(r.s) OVER (PARTITION BY r.uid ORDER BY r.s) AS until
+  FROM refreshes r LEFT JOIN listed l ON l.uid = r.uid AND l.s = r.s
+),
+oldest AS (
+  SELECT b.s, min(l.s) AS oldest FROM (SELECT DISTINCT s FROM events) b
+  LEFT JOIN lives l ON l.listed AND l.s <= b.s AND (l.until IS NULL OR l.until > b.s) GROUP BY b.s
+)
+SELECT make_timestamptz(o.s * 1000000) AS batch_start, count(r.uid) AS users_refreshed, o.s - any_value(o.oldest) AS oldest_age_seconds
+FROM oldest o LEFT JOIN refreshes r ON r.s = o.s GROUP BY o.s
+"""
