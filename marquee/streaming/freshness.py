@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_k_per_group
 from marquee.operators.similarity import most_similar_items
-from marquee.session import ship_package
+from marquee.session import run_dir, ship_package
 from marquee.streaming.jobs import HISTORY_SIZE
 
 INTERVAL = 2  # seconds
@@ -107,10 +107,13 @@ def freshness(events: DataFrame, movie_factors: DataFrame) -> DataFrame:
     starts = events.select("start").distinct()
     later = F.lead("start").over(Window.partitionBy("uid").orderBy("start"))
     refreshes = list_refreshes(events, movie_factors).withColumn("until", later)
-    by_start = refreshes.groupBy("start").agg(
+    # Written once, since both the counts and the lives below rest on it.
+    folder = run_dir(events.sparkSession, "refreshes")
+    refreshes.groupBy("start").agg(
         F.count(F.lit(1)).alias("users"), F.max("listed").alias("listed"),
         F.max(F.when(F.col("listed"), F.coalesce("until", F.lit(1 << 62)))).alias("until"),
-    )
+    ).write.parquet(folder)
+    by_start = events.sparkSession.read.schema("start long, users long, listed boolean, until long").parquet(folder)
     first, last = starts.agg(F.min("start"), F.max("start")).first()
     if first is None:
         first = last = 0
