@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import co_rating, content, fold_in, quality
 from marquee.operators import collaborative as cf
 from marquee.operators import similarity as sim
-from marquee.operators.ranking import flatten_lists
+from marquee.operators.ranking import flatten_lists, top_k_per_group
 from marquee.functions.columns import strip_edges
 from marquee.plans.quality import LATEST_RATINGS_SQL
 from marquee.session import store_root
@@ -467,3 +467,31 @@ def select_model(ratings: DataFrame, store: TableStore, cutoff: int, settings: S
 def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six settings of the rating model compared on ratings from 2020-07-01 on; the best one is stored."""
     return select_model(_t(spark, data_dir, "movie_ratings"), TableStore(spark, store_root(spark, data_dir)), HOLDOUT_CUTOFF)
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommended movie, the up to three movies the user liked that are most like it.
+
+    Recommended and liked movies meet per user first, so only pairs that some user
+    needs are looked up among the similar ones.
+    """
+    recommended = flatten_lists(user_recommendations_unrated(spark, data_dir), "userId").select(F.col("userId").alias("uid"), "mid")
+    liked = quality.latest_ratings(_t(spark, data_dir, "movie_ratings")).where("score >= 4.0").select("uid", F.col("mid").alias("liked_mid"))
+    pairs = item_similarity_pairs(spark, data_dir).select("mid", F.col("movieId").alias("liked_mid"), F.col("score").alias("similarity"))
+    reasons = recommended.join(liked, "uid").join(pairs, ["mid", "liked_mid"])
+    best = top_k_per_group(reasons, ["uid", "mid"], "liked_mid", "similarity", 3)
+    return best.select("uid", "mid", F.col("rank").alias("reason"), "liked_mid", "similarity")
+
+
+RECOMMENDATION_REASONS_SQL = f"""
+WITH recommended AS (
+  SELECT userId AS uid, unnest(recommendations).mid AS mid FROM ({USER_RECOMMENDATIONS_UNRATED_SQL})
+),
+liked AS (SELECT uid, mid AS liked_mid FROM ({LATEST_RATINGS_SQL}) WHERE score >= 4.0),
+alike AS (SELECT movieId AS liked_mid, mid, score AS similarity FROM ({ITEM_SIMILARITY_PAIRS_SQL})),
+ranked AS (
+  SELECT uid, mid, liked_mid, similarity, row_number() OVER (PARTITION BY uid, mid ORDER BY similarity DESC, liked_mid) AS rk
+  FROM recommended JOIN liked USING (uid) JOIN alike USING (mid, liked_mid)
+)
+SELECT uid, mid, CAST(rk AS INTEGER) AS reason, liked_mid, similarity FROM ranked WHERE rk <= 3
+"""

@@ -17,6 +17,7 @@ CASES = [
     (q.user_recommendations, q.USER_RECOMMENDATIONS_SQL),
     (q.user_recommendations_unrated, q.USER_RECOMMENDATIONS_UNRATED_SQL),
     (q.recommendations_with_titles, q.RECOMMENDATIONS_WITH_TITLES_SQL),
+    (q.recommendation_reasons, q.RECOMMENDATION_REASONS_SQL),
     (q.item_similarity_pairs, q.ITEM_SIMILARITY_PAIRS_SQL),
     (q.similar_items, q.SIMILAR_ITEMS_SQL),
     (q.similar_items_top10, q.SIMILAR_ITEMS_TOP10_SQL),
