@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,3 +333,20 @@ def test_neighbours_of_cold_movies_match_the_join(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     tables = [read_table(spark, data_dir, name) for name in ("movie_catalog", "movie_tags", "movie_factors")]
     assert_same(content.cold_movie_neighbours(*tables, 10, block_movies=9), data_dir, q.COLD_MOVIE_NEIGHBOURS_SQL, digits=5)
+
+
+@pytest.mark.parametrize("second", [0, 1])
+def test_two_blocks_of_movies_pass_on_only_the_best_of_each(monkeypatch, second):
+    monkeypatch.setattr(sparse_products, "PAIRS", 200)
+    rng = np.random.default_rng(3)
+    weights = rng.standard_normal((30, 40))  # 30 users rated all of 40 movies
+    sides = [(0, range(20)), (1, range(20, 40))][: second + 1]
+    rows = [{"first": 0, "second": second, "block": block, "key": user, "items": list(movies), "weights": weights[user, list(movies)].tolist()}
+            for block, movies in sides for user in range(30)]
+    found = sparse_products.best_cosines(pa.Table.from_pylist(rows), 2).to_pylist()
+    unit = weights / np.linalg.norm(weights, axis=0)
+    cosines, expected = unit.T @ unit, set()
+    for movie in range(20 * (second + 1)):
+        others = [o for o in (range(20) if not second else range(20, 40) if movie < 20 else range(20)) if o != movie and cosines[movie, o] > 0]
+        expected |= {(movie, o, round(cosines[movie, o], 6)) for o in sorted(others, key=lambda o: -cosines[movie, o])[:2]}
+    assert {(r["item"], r["other"], round(r["score"], 6)) for r in found} == expected and len(found) == len(expected)
