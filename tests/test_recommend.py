@@ -350,3 +350,15 @@ def test_two_blocks_of_movies_pass_on_only_the_best_of_each(monkeypatch, second)
         others = [o for o in (range(20) if not second else range(20, 40) if movie < 20 else range(20)) if o != movie and cosines[movie, o] > 0]
         expected |= {(movie, o, round(cosines[movie, o], 6)) for o in sorted(others, key=lambda o: -cosines[movie, o])[:2]}
     assert {(r["item"], r["other"], round(r["score"], 6)) for r in found} == expected and len(found) == len(expected)
+
+
+def test_given_pairs_are_scored_in_blocks(spark):
+    rng = np.random.default_rng(5)
+    u, v = rng.normal(size=(30, 3)), rng.normal(size=(40, 3))
+    users, items = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(side)], "id long, features array<double>") for side in (u, v))
+    rows = [(i, j, f"{i}-{j}") for i in range(32) for j in range(0, 43, 3)] + [(None, 1, "a"), (1, None, "b"), (2, 3, None), (2, 3, None)]
+    found = blocked.scored_pairs(spark.createDataFrame(rows, "uid long, mid long, note string"), users, items, block_vectors=7, block_rows=20)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan  # a join would copy a vector for each pair
+    expected = [(i, j, note, round(float(u[i] @ v[j]), 9)) for i, j, note in rows if None not in (i, j) and i < 30 and j < 40]
+    assert sorted(map(str, expected)) == sorted(str((r.uid, r.mid, r.note, round(r.prediction, 9))) for r in found.collect())
