@@ -362,3 +362,18 @@ def test_given_pairs_are_scored_in_blocks(spark):
     assert "Join" not in plan  # a join would copy a vector for each pair
     expected = [(i, j, note, round(float(u[i] @ v[j]), 9)) for i, j, note in rows if None not in (i, j) and i < 30 and j < 40]
     assert sorted(map(str, expected)) == sorted(str((r.uid, r.mid, r.note, round(r.prediction, 9))) for r in found.collect())
+
+
+def test_users_share_few_large_blocks_of_movies(spark):
+    rng = np.random.default_rng(6)
+    u, v = rng.normal(size=(40, 4)), rng.normal(size=(9000, 4)) * rng.uniform(0.01, 2, size=(9000, 1))
+    users, items = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(side)], "id long, features array<double>") for side in (u, v))
+    rated = {(i, int(j)) for i in range(0, 40, 2) for j in np.argsort(-(v @ u[i]))[:4]}
+    found = blocked.top_scored_candidates(users, items, 3, exclude=spark.createDataFrame(sorted(rated), "uid long, mid long"))
+    scores = u @ v.T
+    for i, j in rated:
+        scores[i, j] = -1
+    expected = {(i, int(j)) for i in range(40) for j in np.argsort(-scores[i])[:3]}
+    rows = [(r.uid, r.mid) for r in found.collect()]
+    # One block of movies passes on three candidates a user, and rarely one within rounding distance.
+    assert expected <= set(rows) and len(rows) <= 122
