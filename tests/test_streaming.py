@@ -200,3 +200,12 @@ def test_feed_stored_as_a_folder(spark, small_dir, tmp_path):
     feed.repartition(3).write.parquet(str(tmp_path / "rating_feed.parquet"))
     for query in (streaming_queries.rating_stream, streaming_queries.stream_rating_counts):
         assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, small_dir).collect())
+
+
+def test_a_large_batch_is_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "TASK_HISTORY_ROWS", 5)
+    history = spark.createDataFrame([(uid, mid, 4.0) for uid in range(100) for mid in (1, 2)], "uid long, mid long, score double")
+    pairs = spark.createDataFrame([(1, 2, 0.9), (2, 1, 0.9), (1, 3, 0.8), (2, 3, 0.7)], "movieId long, mid long, score double")
+    lists = jobs.recommendations_for(history, pairs)
+    assert "hashpartitioning(uid" in (plan := lists._jdf.queryExecution().executedPlan().toString()) and ", 40), REPARTITION_BY_NUM" in plan
+    assert {(r.userId, tuple(tuple(e) for e in r.recommendations)) for r in lists.collect()} == {(uid, ((3, 4.0),)) for uid in range(100)}
