@@ -21,9 +21,18 @@ from pyspark.sql import functions as F
 from marquee.session import ship_package
 
 
+TASK_SKETCHES = 10_000
+
+
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per movie, relative standard error ``rsd``."""
-    return ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("raters"))
+    """Estimated distinct users per movie, relative standard error ``rsd``.
+
+    A sketch takes about 13 kB, so each task gets ``TASK_SKETCHES`` movies with all
+    their ratings instead of holding a sketch for every movie.
+    """
+    movies = ratings.agg(F.approx_count_distinct("mid")).first()[0]
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(movies / TASK_SKETCHES))
+    return ratings.select("mid", "uid").repartition(tasks, "mid").groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("raters"))
 
 
 def approx_median_score(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same
-from marquee.operators import quality
+from marquee.operators import quality, sketches
 from marquee.plans import quality as q
 
 CASES = [
@@ -91,3 +91,11 @@ def test_queries_on_empty_tables(spark, tmp_path):
                 assert {r.check: r.rows for r in rows}["total"] == 0
     finally:
         spark.conf.unset("marquee.store.dir")
+
+
+def test_sketches_are_spread_by_movie(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASK_SKETCHES", 2)
+    ratings = spark.range(4000).selectExpr("id % 40 mid", "id uid")
+    found = sketches.approx_distinct_raters(ratings)
+    assert found.rdd.getNumPartitions() >= 8 and "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert all(abs(r.raters - 100) <= 5 for r in found.collect()) and found.count() == 40
