@@ -93,6 +93,14 @@ def test_queries_on_empty_tables(spark, tmp_path):
         spark.conf.unset("marquee.store.dir")
 
 
+def test_more_ratings_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_RATINGS", 10)
+    ratings = spark.range(400).selectExpr("id % 20 uid", "id % 50 mid", "4.0D score", "id timestamp")
+    report = quality.rating_quality_report(ratings, spark.createDataFrame([(1,)], "mid long"))
+    assert ", 40), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert {r["check"]: r["rows"] for r in report.collect()}["repeated_pair"] == 300
+
+
 def test_sketches_are_spread_by_movie(spark, monkeypatch):
     monkeypatch.setattr(sketches, "TASK_SKETCHES", 2)
     ratings = spark.range(4000).selectExpr("id % 40 mid", "id uid")
