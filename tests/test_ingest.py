@@ -254,3 +254,13 @@ def test_one_copy_serves_reads_by_either_key(spark, store, odd_dir):
             assert found.count() == counts[value]
             opened = len(found.inputFiles()) / files
             assert opened == shares.share[shares.id == value].item() < 0.4  # of a grid of 8 by 8
+
+
+def test_each_part_of_a_two_key_layout_has_its_own_task(spark):
+    class Store:
+        def replace(self, name, df, **options):
+            self.tasks = df.rdd.getNumPartitions()
+
+    store, rows = Store(), spark.range(2000).selectExpr("id % 100 uid", "id % 77 mid")
+    layout.write_two_keys(store, "t", rows, ("uid", "mid"), rows_per_file=20)
+    assert store.tasks == 10 * 10
