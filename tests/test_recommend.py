@@ -377,3 +377,9 @@ def test_users_share_few_large_blocks_of_movies(spark):
     rows = [(r.uid, r.mid) for r in found.collect()]
     # One block of movies passes on three candidates a user, and rarely one within rounding distance.
     assert expected <= set(rows) and len(rows) <= 122
+
+
+def test_more_ratings_are_trained_on_in_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cf, "TASK_RATINGS", 20)
+    ratings = spark.range(400).selectExpr("id % 40 uid", "id % 21 mid", "cast(id % 5 as double) score")
+    assert cf.train_als(ratings, rank=2, max_iter=1).userFactors.rdd.getNumPartitions() == 20
