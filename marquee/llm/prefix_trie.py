@@ -1,16 +1,16 @@
 """The trie of shared beginnings of conversations.
 
-Every distinct sequence of first turns is a node. A conversation is written as a
-path of fixed-width records, one for each turn, so cutting off the last record
-gives the parent. The trie is peeled from its greatest depth upwards: at each
-depth the nodes that survive from below meet the conversations that end there,
-rows with the same path are merged into one node, and the last turn is stripped.
-Totals over subtrees are thus complete as soon as a node is discovered.
-
-There is one job for each depth, so the number of jobs is the length of the
-longest conversation. No node's members are ever gathered: counts are summed
-before and after the shuffle, and the ids for ``ends_sha256`` pass through the
-hash in order, joined into pieces beforehand.
+Every distinct sequence of first turns is a node, known by a digest of these turns.
+A conversation is written as a path of fixed-width records, one for each turn, and
+equal ones are merged. Each node then belongs to the first conversation, by number,
+that passes through it. All nodes further down that conversation are its own as well,
+so one depth tells which are. A total over the distinct nodes of a subtree is thus a
+sum over the conversations that pass through its top, each giving what it owns from
+there on. All totals come from two aggregations, however long the conversations are.
+
+No node's members are ever gathered: counts are summed before and after the shuffle,
+and the ids for ``ends_sha256`` pass through the hash in order, joined into pieces
+beforehand.
 
 Defined results for odd rows: a conversation without an id is ignored; null turns
 count as none, a null role or text as empty; conversations that repeat an id are
@@ -22,13 +22,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.llm.common import stored
-from marquee.session import run_dir
+from marquee.session import ship_package
 
 WORDS = r"[^\x20\x09-\x0D]+"
 DIGEST, COUNT = 16, 4  # bytes of a turn's digest and of its number of words
@@ -112,10 +112,66 @@ def _ended(paths: DataFrame) -> DataFrame:
 
 
 TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
-NODE = T.StructType([
-    T.StructField("path", T.BinaryType()), *(T.StructField(name, T.LongType()) for name in ["conv_id", *TOTALS]),
-    T.StructField("ends_sha256", T.StringType()),
-])
+BATCH = 1 << 16  # nodes passed on at once
+
+
+def _nodes(path: bytes) -> list[bytes]:
+    """The digest of each beginning of ``path``, from the empty one to the whole."""
+    so_far = hashlib.sha256()
+    digests = [so_far.digest()[:DIGEST]]
+    for at in range(0, len(path), RECORD):
+        so_far.update(path[at : at + RECORD])
+        digests.append(so_far.copy().digest()[:DIGEST])
+    return digests
+
+
+def _passed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``number, path`` → ``node, depth, number, length`` for every node on the path."""
+    for batch in batches:
+        nodes, numbers, lengths = [], [], []
+        for row, (number, path) in enumerate(zip(batch["number"].to_pylist(), batch["path"].to_pylist()), 1):
+            own = _nodes(path)
+            nodes += own
+            numbers.append(number)
+            lengths.append(len(own))
+            if len(nodes) >= BATCH or row == len(batch):
+                sizes = np.array(lengths)
+                yield pa.RecordBatch.from_pydict({
+                    "node": pa.array(nodes, pa.binary()), "depth": np.concatenate([np.arange(n) for n in lengths]),
+                    "number": np.repeat(np.array(numbers, np.int64), sizes), "length": np.repeat(sizes - 1, sizes),
+                })
+                nodes, numbers, lengths = [], [], []
+
+
+def _end_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``path, ends_sha256`` → the same with the node at the end of the path."""
+    for batch in batches:
+        ends = [hashlib.sha256(path).digest()[:DIGEST] for path in batch["path"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(ends, pa.binary()), batch["ends_sha256"]], names=["node", "ends_sha256"])
+
+
+def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each conversation adds to the totals of every node on its path."""
+    names = ["node", "parent", "depth", "conv_id", *TOTALS]
+    for batch in batches:
+        nodes, parents, numbers = [], [], []
+        rows = zip(*(batch[name].to_pylist() for name in ("path", "conv_id", "n_convs", "own_from", "leaf")))
+        for row, (path, conv_id, n_convs, own_from, leaf) in enumerate(rows, 1):
+            own = _nodes(path)
+            nodes += own
+            parents += [None, *own[:-1]]
+            depth = np.arange(len(own))
+            words = np.frombuffer(path, np.uint8).reshape(-1, RECORD)[:, DIGEST:].copy().view(">u4").ravel()
+            words_from = np.append(np.cumsum(np.append(0, words)[::-1].astype(np.int64))[::-1], 0)
+            own_from = len(own) if own_from is None else own_from
+            numbers.append(np.stack([
+                depth, np.full(len(own), conv_id), np.full(len(own), n_convs), (depth + 1 >= own_from) & (depth + 1 < len(own)),
+                np.full(len(own), int(leaf or 0)), n_convs * words_from[depth] - words_from[np.maximum(depth, own_from)],
+            ]))
+            if len(nodes) >= BATCH or row == len(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.binary()), pa.array(parents, pa.binary()), *map(pa.array, np.concatenate(numbers, axis=1))], names=names)
+                nodes, parents, numbers = [], [], []
 
 
 def build_trie(conversations: DataFrame, id_col: str = "conv_id", turns_col: str = "turns") -> DataFrame:
@@ -127,42 +183,21 @@ def build_trie(conversations: DataFrame, id_col: str = "conv_id", turns_col: str
     subtree if shared turns are processed once; ``ends_sha256`` is a digest of the
     ids of conversations that end at the node.
     """
-    spark = conversations.sparkSession
+    ship_package(conversations.sparkSession)
     turns = F.coalesce(F.col(turns_col), F.array().cast(conversations.schema[turns_col].dataType))
     paths = stored(conversations.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("conv_id"), F.unhex(F.array_join(F.transform(turns, _record), "")).alias("path")
     ), "paths")
-    folder = run_dir(spark, "ended")
-    depth = (F.octet_length("path") / RECORD).cast("int")
-    _ended(paths).withColumn("depth", depth).write.partitionBy("depth").parquet(folder)
-    ended = spark.read.schema("path binary, conv_id long, n_convs long, ends_sha256 string, depth int").parquet(folder)
-    deepest = ended.agg(F.max("depth")).first()[0]
-    if deepest is None:
-        return spark.createDataFrame([], NODE).select(
-            "conv_id", F.lit(0).alias("depth"), F.col("conv_id").alias("parent_conv_id"), *TOTALS, "ends_sha256")
-
-    levels, below = run_dir(spark, "trie"), None
-    for depth in range(deepest, -1, -1):
-        zero = F.lit(0).cast("long")
-        met = ended.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", zero.alias("n_children"), zero.alias("n_leaves"), zero.alias("saved_tokens"), "ends_sha256")
-        if below is not None:
-            met = met.unionByName(below.select(
-                F.substring("path", 1, depth * RECORD).alias("path"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"),
-                "n_leaves", "saved_tokens", F.lit(None).cast("string").alias("ends_sha256")))
-        words = F.conv(F.hex(F.substring("path", -COUNT, COUNT)), 16, 10).cast("long") if depth else zero
-        merged = met.groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in TOTALS), F.max("ends_sha256").alias("ends_sha256")
-        ).select(
-            "path", "conv_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
-            (F.col("saved_tokens") + (F.col("n_convs") - 1) * words).alias("saved_tokens"),
-            F.coalesce("ends_sha256", F.lit(NOTHING)).alias("ends_sha256"),
-        )
-        merged.write.parquet(f"{levels}/depth={depth}")
-        below = spark.read.schema(NODE).parquet(f"{levels}/depth={depth}")
-
-    nodes = spark.read.schema(T.StructType([*NODE.fields, T.StructField("depth", T.IntegerType())])).parquet(levels)
-    parents = nodes.select(F.col("path").alias("above"), F.col("conv_id").alias("parent_conv_id"))
-    cut = F.when(F.col("depth") > 0, F.expr(f"substring(path, 1, octet_length(path) - {RECORD})"))
-    return nodes.withColumn("above", cut).join(parents, "above", "left").select(
-        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", *TOTALS, "ends_sha256")
+    ended = stored(_ended(paths).withColumn("number", F.monotonically_increasing_id()), "ended")
+    # A node is childless if no conversation goes on from it; its owner is then the only one there.
+    owned = ended.select("number", "path").mapInArrow(_passed, "node binary, depth long, number long, length long").groupBy("node", "depth").agg(
+        F.min("number").alias("number"), F.max("length").alias("length")
+    ).groupBy("number").agg(F.min("depth").alias("own_from"), F.max((F.col("depth") == F.col("length")).cast("int")).alias("leaf"))
+    shares = ended.join(owned, "number", "left").select("path", "conv_id", "n_convs", "own_from", "leaf").mapInArrow(
+        _shares, "node binary, parent binary, depth long, conv_id long, " + ", ".join(f"{name} long" for name in TOTALS))
+    nodes = stored(shares.groupBy("node", "parent", "depth").agg(
+        F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in TOTALS)), "nodes")
+    ends = ended.select("path", "ends_sha256").mapInArrow(_end_nodes, "node binary, ends_sha256 string")
+    parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    return nodes.join(ends, "node", "left").join(parents, "parent", "left").select(
+        "conv_id", "depth", "parent_conv_id", *TOTALS, F.coalesce("ends_sha256", F.lit(NOTHING)).alias("ends_sha256"))

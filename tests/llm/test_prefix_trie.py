@@ -72,3 +72,14 @@ def test_turns_are_gathered_in_order(spark):
         [(1, 2, "b", "x"), (1, None, "a", None), (1, 2, "a", "y"), (2, 0, None, "z")], "conv_id long, turn int, role string, text string")
     found = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in gather_turns(rows).collect()}
     assert found == {1: [("a", ""), ("a", "y"), ("b", "x")], 2: [("", "z")]}
+
+
+def test_jobs_do_not_grow_with_the_length(spark):
+    def jobs(turns):
+        group = f"trie-{turns}"
+        spark.sparkContext.setJobGroup(group, "count the jobs")
+        chats = [(i, [("user", str(at)) for at in range(turns)] + [("user", f"end {i % 2}")]) for i in range(3)]
+        assert len(trie(spark, chats)) == turns + 3
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(60) == jobs(5)
