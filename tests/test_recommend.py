@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -383,3 +384,25 @@ def test_more_ratings_are_trained_on_in_more_blocks(spark, monkeypatch):
     monkeypatch.setattr(cf, "TASK_RATINGS", 20)
     ratings = spark.range(400).selectExpr("id % 40 uid", "id % 21 mid", "cast(id % 5 as double) score")
     assert cf.train_als(ratings, rank=2, max_iter=1).userFactors.rdd.getNumPartitions() == 20
+
+
+def test_equal_vectors_do_not_add_candidates(spark):
+    # Made-up vectors: 50 copies of each of 4 movies, so that 50 of them share every place.
+    base = np.random.default_rng(8).uniform(1, 2, size=(4, 5))
+    items = spark.createDataFrame([(i, base[i % 4].tolist()) for i in range(200)], "id long, features array<double>")
+    scored = blocked.top_scored_candidates(items.where("id < 20"), items, 3).collect()
+    similar = blocked.top_scored_candidates(items, items, 3, cosine_above=0.6).collect()
+    assert len(scored) == 20 * 3 and len(similar) == 200 * 3
+    assert {r.mid for r in similar if r.uid == 8} == {0, 4, 12}
+
+
+def test_users_with_zero_factors_have_no_candidates(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(blocked, "_best_items", lambda rows, *rest: sizes.append(len(rows)) or np.arange(len(rows)))
+    reached = []
+    reaching = blocked._reaching
+    monkeypatch.setattr(blocked, "_reaching", lambda products, least: reached.append(len(products)) or reaching(products, least))
+    users = pd.DataFrame({"uid": [1, 2], "features": [np.zeros(3), np.ones(3)], "_rated": None})
+    items = pd.DataFrame({"mid": range(500), "features": list(np.random.default_rng(2).uniform(size=(500, 3)))})
+    blocked._top_products(users, items, 3, 512)
+    assert reached == [1] and sizes[0] < 10
