@@ -11,7 +11,11 @@ with a large share of all events is spread over many tasks.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,39 +26,55 @@ from marquee.streaming.jobs import HISTORY_SIZE
 
 INTERVAL = 2  # seconds
 DAY = 86_400
+BATCH = 1 << 16  # rows passed on at once
 
 
 def _newest(times: dict[int, int]) -> dict[int, int]:
     """The movies of ``times`` that stay in a history: the newest, ties by smaller id."""
+    if len(times) <= HISTORY_SIZE:
+        return times
     return dict(sorted(times.items(), key=lambda item: (-item[1], item[0]))[:HISTORY_SIZE])
 
 
-def _carry(days: pd.DataFrame) -> pd.DataFrame:
-    """A user's history before each of their days, from the newest movies of every day."""
-    known: dict[int, int] = {}
-    rows = []
-    for day, own in days.groupby("day", sort=True):
-        rows += [(own["uid"].iloc[0], day, mid, time) for mid, time in known.items()]
-        for mid, time in zip(own["mid"], own["timestamp"]):
-            known[mid] = max(time, known.get(mid, time))
-        known = _newest(known)
-    return pd.DataFrame(rows, columns=["uid", "day", "mid", "timestamp"])
-
-
-def _refreshes(events: pd.DataFrame) -> pd.DataFrame:
-    """For each interval of a user's day, whether their new list holds anything."""
-    uid = events["uid"].iloc[0]
-    near = {mid: None if many else set(few if few is not None else ())
-            for mid, many, few in zip(events["mid"], events["many"], events["few"])}
-    known: dict[int, int] = {}
-    rows = []
-    for start, own in events.groupby("start", sort=True):  # the history before the day has start -1
-        for mid, time in zip(own["mid"], own["timestamp"]):
-            known[mid] = max(time, known.get(mid, time))
-        known = _newest(known)
-        if start >= 0:
-            rows.append((uid, start, any(near[mid] is None or near[mid] - known.keys() for mid in known)))
-    return pd.DataFrame(rows, columns=["uid", "start", "listed"])
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _batches(rows: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while part := list(islice(rows, BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*part)], names=names)
+
+
+def _histories(daily: Iterable[tuple]) -> Iterator[tuple]:
+    """Each user's history before each of their days, from ``uid, day, mid, timestamp`` in order of user and day."""
+    for _, own in groupby(daily, itemgetter(0)):
+        known: dict[int, int] = {}
+        for (uid, day), rated in groupby(own, itemgetter(0, 1)):
+            yield from ((uid, day, mid, time) for mid, time in known.items())
+            for *_, mid, time in rated:
+                known[mid] = max(time, known.get(mid, time))
+            known = _newest(known)
+
+
+def _refreshes(events: Iterable[tuple]) -> Iterator[tuple]:
+    """For each interval of a user's day, whether their new list holds anything.
+
+    ``events`` are ``uid, day, start, mid, timestamp, many, few`` in order of user, day
+    and start; the history before the day has start -1.
+    """
+    for (uid, _), own in groupby(events, itemgetter(0, 1)):
+        known: dict[int, int] = {}
+        near: dict[int, set[int] | None] = {}
+        for start, rated in groupby(own, itemgetter(2)):
+            for *_, mid, time, many, few in rated:
+                known[mid] = max(time, known.get(mid, time))
+                if mid not in near:
+                    near[mid] = None if many else set(few or ())
+            known = _newest(known)
+            if start >= 0:
+                yield uid, start, any(near[mid] is None or not near[mid] <= known.keys() for mid in known)
 
 
 def list_refreshes(events: DataFrame, movie_factors: DataFrame) -> DataFrame:
@@ -69,14 +89,15 @@ def list_refreshes(events: DataFrame, movie_factors: DataFrame) -> DataFrame:
     )
     latest = rated.groupBy("uid", "day", "mid").agg(F.max("timestamp").alias("timestamp"))
     daily = top_k_per_group(latest, ["uid", "day"], "mid", "timestamp", HISTORY_SIZE).select("uid", "day", "mid", "timestamp")
-    before = daily.groupBy("uid").applyInPandas(_carry, "uid long, day long, mid long, timestamp long")
+    before = daily.repartition("uid").sortWithinPartitions("uid", "day").mapInArrow(
+        lambda batches: _batches(_histories(_rows(batches)), ["uid", "day", "mid", "timestamp"]), "uid long, day long, mid long, timestamp long")
     similar = most_similar_items(movie_factors, HISTORY_SIZE).select("movieId", F.col("recommendations.mid").alias("few"))
     many = F.size("few") >= HISTORY_SIZE
     similar = similar.select(F.col("movieId").alias("mid"), many.alias("many"), F.when(~many, F.col("few")).alias("few"))
     rows = rated.unionByName(before.withColumn("start", F.lit(-1).cast("long"))).join(similar, "mid", "left")
-    return rows.withColumn("many", F.coalesce("many", F.lit(False))).groupBy("uid", "day").applyInPandas(
-        _refreshes, "uid long, start long, listed boolean"
-    )
+    # Users have few events a day, so a task takes many days in order and not one group at a time.
+    ordered = rows.select("uid", "day", "start", "mid", "timestamp", "many", "few").repartition("uid", "day").sortWithinPartitions("uid", "day", "start")
+    return ordered.mapInArrow(lambda batches: _batches(_refreshes(_rows(batches)), ["uid", "start", "listed"]), "uid long, start long, listed boolean")
 
 
 def _oldest(lives: DataFrame, starts: DataFrame, levels: int) -> DataFrame:

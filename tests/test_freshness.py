@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.plans import streaming_queries as sq
-from marquee.streaming.freshness import freshness
+from marquee.streaming.freshness import freshness, list_refreshes
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -36,3 +36,14 @@ def test_lists_that_come_and_go(spark, tmp_path):
     found = freshness(feed, vectors).select(F.unix_seconds("batch_start"), "users_refreshed", "oldest_age_seconds").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
     assert freshness(feed.limit(0), vectors).count() == 0
+
+
+def test_days_of_many_users_are_worked_through_in_one_go(spark):
+    # Made-up ratings: users with a few events on each of two days.
+    events = spark.range(6000).selectExpr(
+        "id % 1000 uid", "id % 7 mid", "4.0D score", "id timestamp", "(id div 3000) * 86400 + (id div 1000) * 2 start")
+    factors = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(7)], "id long, features array<double>")
+    refreshes = list_refreshes(events, factors)
+    assert "FlatMapGroupsIn" not in refreshes._jdf.queryExecution().executedPlan().toString()
+    rows = refreshes.collect()
+    assert len(rows) == 6000 and {r.listed for r in rows if r.start < 86400} == {True}
