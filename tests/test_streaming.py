@@ -209,3 +209,16 @@ def test_a_large_batch_is_dealt_over_more_tasks(spark, monkeypatch):
     lists = jobs.recommendations_for(history, pairs)
     assert "hashpartitioning(uid" in (plan := lists._jdf.queryExecution().executedPlan().toString()) and ", 40), REPARTITION_BY_NUM" in plan
     assert {(r.userId, tuple(tuple(e) for e in r.recommendations)) for r in lists.collect()} == {(uid, ((3, 4.0),)) for uid in range(100)}
+
+
+def test_similar_movies_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "TASK_PAIRS", 100)
+    history = spark.createDataFrame([(uid, mid, float(1 + (uid + mid) % 5)) for uid in range(30) for mid in (uid, uid + 7)], "uid long, mid long, score double")
+    similarity = {(a, b): 0.61 + (a * b % 39) / 100 for a in range(40) for b in range(40) if a != b}
+    pairs = spark.createDataFrame([(a, b, s) for (a, b), s in similarity.items()], "movieId long, mid long, score double")
+    assert sim.scoring_grid(1, 60, len(similarity))[1] == 16
+    got = {r.uid: [(e.mid, e.score) for e in r.recommendations] for r in sim.item_based_scores(history, pairs, 3).collect()}
+    for uid in range(30):
+        own = {mid: float(1 + (uid + mid) % 5) for mid in (uid, uid + 7)}
+        scores = {c: sum(similarity[h, c] * s for h, s in own.items()) / sum(similarity[h, c] for h in own) for c in range(40) if c not in own}
+        assert got[uid] == sorted(((c, round(s, 6)) for c, s in scores.items()), key=lambda e: (-e[1], e[0]))[:3]
