@@ -222,3 +222,12 @@ def test_similar_movies_are_dealt_over_tasks(spark, monkeypatch):
         own = {mid: float(1 + (uid + mid) % 5) for mid in (uid, uid + 7)}
         scores = {c: sum(similarity[h, c] * s for h, s in own.items()) / sum(similarity[h, c] for h in own) for c in range(40) if c not in own}
         assert got[uid] == sorted(((c, round(s, 6)) for c, s in scores.items()), key=lambda e: (-e[1], e[0]))[:3]
+
+
+def test_more_candidates_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "TASK_SORTED_ROWS", 10)
+    history = spark.range(60).selectExpr("id uid", "id % 7 mid", "3.0D score")
+    pairs = spark.range(49).selectExpr("id % 7 movieId", "id div 7 mid", "0.7D score").where("movieId <> mid")
+    lists = sim.item_based_scores(history, pairs, 3)
+    assert lists.rdd.getNumPartitions() >= 60 * 3 / 10
+    assert {len(r.recommendations) for r in lists.collect()} == {3} and lists.count() == 60
