@@ -406,3 +406,9 @@ def test_users_with_zero_factors_have_no_candidates(monkeypatch):
     items = pd.DataFrame({"mid": range(500), "features": list(np.random.default_rng(2).uniform(size=(500, 3)))})
     blocked._top_products(users, items, 3, 512)
     assert reached == [1] and sizes[0] < 10
+
+
+def test_the_users_to_score_are_found_once(spark, mid_dir):
+    # The plan that scores starts from the users found, not from all ratings again.
+    plan = q.user_recommendations(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
