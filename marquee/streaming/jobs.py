stream_user_history: keep the histories of neighbouring users as one state

Symptom: stream_user_history spent 4,318 CPU seconds per GB of input, 3,806 of them in Python.
Evidence: One stage took 65 of about 75 task seconds: it called Python once for each of 25,000 users, and each call cost far more than the user's 32 ratings.
Fix: Eight users with neighbouring ids share a call and a state. Events without a score or time are left out before the shuffle. Ratings are folded in as they arrive, so a very active user is never held whole. A stream that was started before needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1048 -> 636 s, shuffle 1.13 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 10350 -> 7200 s, shuffle 19.76 -> 19.89 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.42 GB, longest task 308 -> 238 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 971 -> 584 s, shuffle 1.09 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -32,6 +32,7 @@ from marquee.sources.store import TableStore
 from marquee.streaming.feed import EVENT_KEY, TRIGGER_INTERVAL, drop_redeliveries
 
 HISTORY_SIZE = 20
+STATE_USERS = 8  # users whose histories are kept as one state
 TOP_K = 10
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -289,6 +290,7 @@ HISTORY_ROW = T.StructType([
     T.StructField("timestamp", T.LongType()),
 ])
 HISTORY_STATE = T.StructType([
+    T.StructField("uids", T.ArrayType(T.LongType())),
     T.StructField("mids", T.ArrayType(T.LongType())),
     T.StructField("scores", T.ArrayType(T.DoubleType())),
     T.StructField("times", T.ArrayType(T.LongType())),
@@ -311,48 +313,53 @@ RECOMMENDATIONS = Changelog(
 )
 
 
-def _update_history(key, frames, state: GroupState):
-    """Keep a user's 20 newest movies (latest rating per movie) as state.
+def _newest_movies(uid: np.ndarray, mid: np.ndarray, score: np.ndarray, ts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each user's 20 newest movies (latest rating per movie), user by user and newest first.
 
     A movie pushed out of the 20 can only return through a newer rating of
     it, which carries everything needed, so dropping it loses nothing.
     """
-    (uid,) = key
-    mids, scores, times = [], [], []
-    for pdf in frames:
-        mids.append(pdf["mid"].to_numpy(np.int64))
-        scores.append(pdf["score"].to_numpy(np.float64, na_value=np.nan))
-        times.append(pdf["timestamp"].to_numpy(np.float64, na_value=np.nan))
-    if state.exists:
-        old_mids, old_scores, old_times = state.get
-        mids.append(np.asarray(old_mids, dtype=np.int64))
-        scores.append(np.asarray(old_scores, dtype=np.float64))
-        times.append(np.asarray(old_times, dtype=np.float64))
-    mid, score, ts = np.concatenate(mids), np.concatenate(scores), np.concatenate(times)
-    valid = ~(np.isnan(score) | np.isnan(ts))
-    mid, score, ts = mid[valid], score[valid], ts[valid].astype(np.int64)
-    if len(mid) == 0:
-        return
     # Latest rating per movie: newest time, then higher score.
-    order = np.lexsort((-score, -ts, mid))
-    mid, score, ts = mid[order], score[order], ts[order]
-    first = np.r_[True, mid[1:] != mid[:-1]]
-    mid, score, ts = mid[first], score[first], ts[first]
+    order = np.lexsort((-score, -ts, mid, uid))
+    uid, mid, score, ts = (column[order] for column in (uid, mid, score, ts))
+    first = np.append(True, (uid[1:] != uid[:-1]) | (mid[1:] != mid[:-1]))
+    uid, mid, score, ts = (column[first] for column in (uid, mid, score, ts))
     # The 20 newest movies, ties by smaller id.
-    order = np.lexsort((mid, -ts))[:HISTORY_SIZE]
-    mid, score, ts = mid[order], score[order], ts[order]
-    state.update((mid.tolist(), score.tolist(), ts.tolist()))
-    yield pd.DataFrame({
-        "uid": np.full(len(mid), uid, dtype=np.int64), "rank": np.arange(1, len(mid) + 1, dtype=np.int32),
-        "mid": mid, "score": score, "timestamp": ts,
-    })
+    order = np.lexsort((mid, -ts, uid))
+    uid = uid[order]
+    kept = np.arange(len(uid)) - np.searchsorted(uid, uid) < HISTORY_SIZE
+    return uid[kept], *(column[order][kept] for column in (mid, score, ts))
+
+
+def _update_histories(key, frames, state: GroupState):
+    """Keep the histories of ``STATE_USERS`` users as one state; yields those of the users in ``frames``."""
+    held = state.get if state.exists else ([], [], [], [])
+    rows = [np.asarray(column, dtype) for column, dtype in zip(held, (np.int64, np.int64, np.float64, np.int64))]
+    touched = np.zeros(STATE_USERS, bool)
+    for pdf in frames:
+        uid = pdf["uid"].to_numpy()
+        touched[uid % STATE_USERS] = True
+        new = uid, pdf["mid"].to_numpy(np.int64), pdf["score"].to_numpy(), pdf["timestamp"].to_numpy()
+        rows = _newest_movies(*(np.concatenate(both) for both in zip(rows, new)))
+    state.update(tuple(column.tolist() for column in rows))
+    uid, mid, score, ts = (column[touched[rows[0] % STATE_USERS]] for column in rows)
+    rank = (np.arange(1, len(uid) + 1) - np.searchsorted(uid, uid)).astype(np.int32)
+    yield pd.DataFrame({"uid": uid, "rank": rank, "mid": mid, "score": score, "timestamp": ts})
 
 
 def user_history_stream(events: DataFrame) -> DataFrame:
-    """Each touched user's current 20-movie history, per micro-batch."""
+    """Each touched user's current 20-movie history, per micro-batch.
+
+    Calling Python and passing it a state costs far more than the ratings of one
+    user, so users with neighbouring ids share both. They are few, because their
+    whole state is written when one of them rates. A checkpoint fits one
+    ``STATE_USERS`` only. Events without a score or time refresh nobody.
+    """
     ship_package(events.sparkSession)
-    return events.select("uid", "mid", "score", "timestamp").groupBy("uid").applyInPandasWithState(
-        _update_history, HISTORY_ROW, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout
+    rated = events.where("score is not null and not isnan(score) and timestamp is not null")
+    users = (F.col("uid") - F.pmod("uid", F.lit(STATE_USERS))).alias("users")
+    return rated.select(users, "uid", "mid", "score", "timestamp").groupBy("users").applyInPandasWithState(
+        _update_histories, HISTORY_ROW, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -183,6 +183,28 @@ def test_history_state_is_bounded_to_twenty(spark, tmp_path):
     assert [r.mid for r in hist] == list(range(129, 109, -1))
 
 
+def test_neighbouring_users_share_a_state_but_not_their_history(spark, tmp_path):
+    users = range(-4, 28)
+    first = [(u, u, mid, 3.0, T0 + mid, T0 + 60) for u in users for mid in (1, 2)]
+    # Made-up odd events: users 4 and 5 rate without a score, so only user 3 is refreshed.
+    second = [(90, 3, 1, 5.0, T0 + 9, T0 + 70), (91, 4, 3, None, T0 + 9, T0 + 70), (92, 5, 3, float("nan"), T0 + 9, T0 + 70)]
+    _land(spark, str(tmp_path / "feed"), [first])
+    batches = []
+
+    def consume_next():
+        feed = read_feed(spark, str(tmp_path / "feed"))
+        query = jobs.start(jobs.user_history_stream(feed), lambda batch, _: batches.append(sorted(map(tuple, batch.collect()))),
+                           str(tmp_path / "ck"), trigger=None, output_mode="update")
+        jobs.run_until_consumed(query)
+        return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+    assert consume_next() == 5  # users -8 to -1, 0 to 7, and so on
+    assert batches == [sorted((u, rank, mid, 3.0, T0 + mid) for u in users for rank, mid in ((1, 2), (2, 1)))]
+    _land(spark, str(tmp_path / "feed"), [second])
+    consume_next()
+    assert batches[1:] == [[(3, 1, 1, 5.0, T0 + 9), (3, 2, 2, 3.0, T0 + 2)]]
+
+
 def test_old_files_and_late_redeliveries_count_once(spark, tmp_path):
     day = 86400
     rows = [(i, 1, i % 2, 4.0, T0 + i * day, T0 + i * day) for i in range(4)]
