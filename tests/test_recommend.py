@@ -380,6 +380,16 @@ def test_users_share_few_large_blocks_of_movies(spark):
     assert expected <= set(rows) and len(rows) <= 122
 
 
+def test_rated_movies_are_shuffled_once_and_as_lists(spark):
+    users = spark.createDataFrame([(1, [1.0]), (2, [1.0]), (3, [1.0])], "id long, features array<double>")
+    items = spark.createDataFrame([(i, [float(i)]) for i in range(1, 6)], "id long, features array<double>")
+    rated = spark.createDataFrame([(1, 5), (1, 5), (1, 4), (2, None), (2, 5), (None, 3), (9, 1)], "uid long, mid long")
+    found = blocked.top_scored_candidates(users, items, 2, exclude=rated)
+    assert {(r.uid, r.mid) for r in found.collect()} == {(1, 3), (1, 2), (2, 4), (2, 3), (3, 5), (3, 4)}
+    aggregates = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert len(aggregates) == 1 and "collect_set(mid" in aggregates[0]
+
+
 def test_more_ratings_are_trained_on_in_more_blocks(spark, monkeypatch):
     monkeypatch.setattr(cf, "TASK_RATINGS", 20)
     ratings = spark.range(400).selectExpr("id % 40 uid", "id % 21 mid", "cast(id % 5 as double) score")
