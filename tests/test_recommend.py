@@ -380,6 +380,14 @@ def test_users_share_few_large_blocks_of_movies(spark):
     assert expected <= set(rows) and len(rows) <= 122
 
 
+def test_only_movies_with_some_similarity_are_scored(spark):
+    history = spark.createDataFrame([(1, 10, 4.0), (1, 11, None), (2, 12, 2.0), (3, None, 5.0), (4, 99, 5.0)], "uid long, mid long, score double")
+    pairs = spark.createDataFrame([(10, 20, 0.7), (11, 20, 0.7), (10, 11, 0.9), (10, 21, 0.0), (12, 21, 0.000001), (12, 22, 0.0)],
+                                  "movieId long, mid long, score double")
+    got = {r.uid: [(e.mid, e.score) for e in r.recommendations] for r in sim.item_based_scores(history, pairs).collect()}
+    assert got == {1: [(20, 2.0)], 2: [(21, 2.0)]}
+
+
 def test_rated_movies_are_shuffled_once_and_as_lists(spark):
     users = spark.createDataFrame([(1, [1.0]), (2, [1.0]), (3, [1.0])], "id long, features array<double>")
     items = spark.createDataFrame([(i, [float(i)]) for i in range(1, 6)], "id long, features array<double>")
